@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.operators.relational import bounded_broadcast
+from martkit.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast
 from martkit.session import ensure_checkpoint_dir
 
 
@@ -116,6 +116,7 @@ def number_within_groups(
     number_col: str = "seq",
     start: DataFrame | None = None,
     num_partitions: int | None = None,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Number each group's rows 1, 2, ... by ``order_cols`` ascending, NULLs first.
 
@@ -124,7 +125,8 @@ def number_within_groups(
     integer column.
     ``start``, a frame of (``group_col``, ``base``), makes a group's numbering continue after
     ``base``. ``num_partitions`` sets the number of range partitions (default: the session's
-    shuffle partitions).
+    shuffle partitions). ``group_bound``, an upper bound on the number of groups known to the
+    caller (days of a load), lets the small offset tables be broadcast without counting them.
 
     Plan: identical rows are first collapsed to one row with a multiplicity (a partial, map-side
     aggregate); the distinct rows are range-partitioned on (group, order) from a sample and
@@ -153,11 +155,17 @@ def number_within_groups(
     offsets = totals.select(
         "_pid", group_col, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = local.join(bounded_broadcast(offsets), ["_pid", group_col])
+    # Groups are contiguous in range order, so there are at most (partitions + groups) offsets.
+    if group_bound is not None and parts + group_bound <= BROADCAST_ROW_LIMIT:
+        offsets = F.broadcast(offsets)
+    else:
+        offsets = bounded_broadcast(offsets)
+    numbered = local.join(offsets, ["_pid", group_col])
     first = F.col("_offset") + F.col("_before") + F.lit(1)
     if start is not None:
         bases = start.select(F.col(group_col), F.col("base").cast("long").alias("_base"))
-        numbered = numbered.join(bounded_broadcast(bases), [group_col], "left")
+        bases = F.broadcast(bases) if group_bound is not None and group_bound <= BROADCAST_ROW_LIMIT else bounded_broadcast(bases)
+        numbered = numbered.join(bases, [group_col], "left")
         first = first + F.coalesce(F.col("_base"), F.lit(0))
     numbered = numbered.withColumn("_first", first)
 

@@ -108,7 +108,7 @@ class FullLoad:
 
     def fact_immigration(self) -> DataFrame:
         """Facts with their IDs (numbers each day's facts; runs a job and checkpoints)."""
-        return with_fact_ids(self.facts)
+        return with_fact_ids(self.facts, max_days=(self.last - self.first).days + 1)
 
     @cached_property
     def rejects(self) -> DataFrame:

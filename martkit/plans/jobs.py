@@ -401,7 +401,7 @@ def backfill_arrival_range(
 
 def resume_backfill_after_stop(
     spark: SparkSession, folder: str, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST,
-    stop_after_days: int = 45, days_per_run: int = 31,
+    stop_after_days: int = 45, days_per_run: int | None = None,
 ) -> DataFrame:
     """Load the first ``stop_after_days`` days, then run the whole range again with resume."""
     wh, lake_path, _ = _fresh_warehouse(spark, folder)

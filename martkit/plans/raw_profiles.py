@@ -85,7 +85,7 @@ def arrivals_by_airline_month(raw: DataFrame) -> DataFrame:
 def admitted_until(c: str = "dtaddto") -> F.Column:
     """The admitted-until date of ``MMDDYYYY`` text; anything else ('D/S', blanks) gives NULL."""
     text = F.col(c)
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("MMddyyyy")))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "MMddyyyy"))
 
 
 def overstays_by_country(raw: DataFrame) -> DataFrame:

@@ -87,14 +87,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._runs: list[str] | None = None
 
     # ----- layout ---------------------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _committed_runs(self) -> list[str]:
-        markers = self.spark.read.schema(_RUN_MARKER).parquet(self.path(_RUNS))
-        return [r[0] for r in markers.select(_RUN).distinct().collect()]
+        if self._runs is None:
+            markers = self.spark.read.schema(_RUN_MARKER).parquet(self.path(_RUNS))
+            self._runs = sorted(r[0] for r in markers.select(_RUN).distinct().collect())
+        return list(self._runs)
 
     def _dimension(self, name: str, runs: list[str] | None = None, exclude: str | None = None) -> DataFrame:
         schema = WAREHOUSE_SCHEMAS[name]
@@ -149,6 +152,7 @@ class Warehouse:
             self.path(FACTS)
         )
         empty(spark, _RUN_MARKER).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_RUNS))
+        self._runs = None
         empty(spark, _DAY_MARKER).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_DAYS))
         empty(spark, STAGING_SCHEMAS["staging_immigration"]).write.mode("overwrite").parquet(
             self.path("staging_immigration")
@@ -244,13 +248,14 @@ class Warehouse:
         marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_RUN).parquet(
             self.path(_RUNS)
         )
+        self._runs = None
 
         dim_countries = bounded_broadcast(self.table("dim_countries"))
         dim_ports = bounded_broadcast(self.table("dim_ports"))
         facts = fact_rows(batch, dim_countries, dim_ports, broadcast_dims=False)
         lo, hi = _day_number(first), _day_number(last)
         if mode == "replace":
-            numbered = with_fact_ids(facts)
+            numbered = with_fact_ids(facts, max_days=hi - lo + 1)
             writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         elif mode == "append":
             current_facts = self.table(FACTS).where(F.col("arrdate").between(lo, hi))
@@ -261,7 +266,7 @@ class Warehouse:
                 .collect()
             ]
             base_df = spark.createDataFrame(bases, "arrdate int, base bigint")
-            numbered = with_fact_ids(facts, base_df)
+            numbered = with_fact_ids(facts, base_df, max_days=hi - lo + 1)
             writer = numbered.write.mode("append")
         else:
             raise ValueError(f"unknown load mode {mode!r}")
