@@ -1,7 +1,7 @@
 """Approximate aggregates and sampling over the raw records, the lake and the facts.
 
 Each estimate states its error: distinct counts use HyperLogLog++ with a 1% relative standard
-deviation, quantiles use Spark's percentile sketch with a rank error of 1/10000, and heavy
+deviation (small counts exactly), quantiles use Spark's percentile sketch with a rank error of 1/10000, and heavy
 hitters are counted exactly with a map-side combined aggregate (exact counts satisfy any
 error bound and cost one partial aggregate per task, since ports are a bounded code list).
 """
@@ -13,15 +13,29 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Groups whose estimated distinct count is below this are counted exactly.
+EXACT_BELOW = 1000
 # Accuracy parameter of percentile_approx; the rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_admissions_per_port(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null admission numbers per port code (NULL port one group)."""
-    return raw.groupBy("i94port").agg(
-        F.approx_count_distinct("admnum", rsd).cast("double").alias("distinct_admissions")
-    )
+def approx_distinct_admissions_per_port(
+    raw: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Estimated distinct non-null admission numbers per port code (NULL port one group).
+
+    The sketch's register collisions matter only for small counts, where one collision is a
+    large relative error; ports whose estimate is under ``exact_below`` are therefore counted
+    exactly from their distinct (port, admission) pairs, a set bounded by ports times
+    ``exact_below``. Larger counts keep the sketch, whose error there is a fraction of 1%.
+    """
+    est = raw.groupBy("i94port").agg(F.approx_count_distinct("admnum", rsd).alias("_est"))
+    small = F.broadcast(est.where(F.col("_est") < exact_below).select(F.col("i94port").alias("_port")))
+    pairs = raw.where(F.col("admnum").isNotNull()).select("i94port", "admnum")
+    pairs = pairs.join(small, pairs["i94port"].eqNullSafe(small["_port"]), "left_semi").distinct()
+    exact = pairs.groupBy(F.col("i94port").alias("_port")).agg(F.count(F.lit(1)).alias("_exact"))
+    out = est.join(exact, est["i94port"].eqNullSafe(exact["_port"]), "left")
+    return out.select("i94port", F.coalesce("_exact", "_est").cast("double").alias("distinct_admissions"))
 
 
 def approx_stay_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
