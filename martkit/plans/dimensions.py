@@ -19,8 +19,33 @@ from martkit.operators.relational import fold
 from martkit.schema import DIM_AIRPORTS, DIM_COUNTRIES, DIM_DEMOGRAPHICS, DIM_PORTS, DIM_TIME, conform
 
 
-def first_seen(batch: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null values of ``key`` with their earliest arrival date (map-side combined)."""
+def batch_keys(batch: DataFrame) -> DataFrame:
+    """Every key a load needs from its batch, in one scan and one map-side combined aggregate.
+
+    Rows (kind, code, first_seen): kind 'country_code' and 'port_code' give each non-null code
+    with its earliest arrival date; kind 'day' gives each day number (as text) of an arrival or
+    a non-null, non-NaN departure. The result is bounded by the code lists and the calendar.
+    """
+    arr, dep = integer_part("arrdate").cast("string"), integer_part("depdate").cast("string")
+    entries = F.array(
+        F.struct(F.lit("country_code").alias("kind"), F.col("country_code").alias("code")),
+        F.struct(F.lit("port_code").alias("kind"), F.col("port_code").alias("code")),
+        F.struct(F.lit("day").alias("kind"), arr.alias("code")),
+        F.struct(F.lit("day").alias("kind"), dep.alias("code")),
+    )
+    keys = batch.select(F.explode(entries).alias("k"), "arrival_date").select("k.kind", "k.code", "arrival_date")
+    return keys.where(F.col("code").isNotNull()).groupBy("kind", "code").agg(
+        F.min("arrival_date").alias("first_seen")
+    )
+
+
+def first_seen(batch: DataFrame, key: str, seen: DataFrame | None = None) -> DataFrame:
+    """Distinct non-null values of ``key`` with their earliest arrival date (map-side combined).
+
+    ``seen``, the output of ``batch_keys``, answers this without another scan of the batch.
+    """
+    if seen is not None:
+        return seen.where(F.col("kind") == key).select(F.col("code").alias(key), "first_seen")
     return (
         batch.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -28,12 +53,14 @@ def first_seen(batch: DataFrame, key: str) -> DataFrame:
     )
 
 
-def country_candidates(batch: DataFrame, country_codes: DataFrame, country_latest: DataFrame) -> DataFrame:
+def country_candidates(
+    batch: DataFrame, country_codes: DataFrame, country_latest: DataFrame, seen: DataFrame | None = None
+) -> DataFrame:
     """Batch country codes found in the code list, each with every matching latest temperature.
 
     Temperatures match the country name ignoring case, without trimming; none gives NULL.
     """
-    codes = first_seen(batch, "country_code").join(country_codes, "country_code")
+    codes = first_seen(batch, "country_code", seen).join(country_codes, "country_code")
     temps = country_latest.select(
         fold("Country").alias("_name_key"), F.col("AverageTemperature").alias("_temperature")
     )
@@ -46,6 +73,7 @@ def new_countries(
     country_latest: DataFrame,
     existing: DataFrame,
     conflict: str = "country",
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Rows to add to ``dim_countries``.
 
@@ -53,7 +81,7 @@ def new_countries(
     lowest code, then the lowest temperature (NULLs last). ``conflict='country_code'`` keeps one
     row per code instead, so two codes sharing a name both get a row.
     """
-    cand = country_candidates(batch, country_codes, country_latest)
+    cand = country_candidates(batch, country_codes, country_latest, seen)
     temp = F.col("_temperature").asc_nulls_last()
     if conflict == "country":
         keys, winner = ["country"], [F.col("first_seen"), F.col("country_code"), temp]
@@ -68,12 +96,14 @@ def new_countries(
     return conform(new.withColumnRenamed("_temperature", "average_temperature"), DIM_COUNTRIES)
 
 
-def port_candidates(batch: DataFrame, port_codes: DataFrame, city_latest: DataFrame) -> DataFrame:
+def port_candidates(
+    batch: DataFrame, port_codes: DataFrame, city_latest: DataFrame, seen: DataFrame | None = None
+) -> DataFrame:
     """Batch port codes found in the code list (exact text), with every latest city temperature.
 
     Temperatures match the port city ignoring case; the state is not compared.
     """
-    codes = first_seen(batch, "port_code").join(port_codes, "port_code")
+    codes = first_seen(batch, "port_code", seen).join(port_codes, "port_code")
     temps = city_latest.select(fold("City").alias("_city_key"), F.col("AverageTemperature").alias("_temperature"))
     return codes.join(temps, fold(codes["city"]) == temps["_city_key"], "left").drop("_city_key")
 
@@ -84,13 +114,14 @@ def new_ports(
     city_latest: DataFrame,
     existing: DataFrame,
     keep_batch_duplicates: bool = False,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Rows to add to ``dim_ports``: one per new port code, the lowest temperature winning.
 
     With ``keep_batch_duplicates`` every candidate of a new code is inserted (one per matching
     temperature), as a plain anti-join insert does.
     """
-    cand = port_candidates(batch, port_codes, city_latest)
+    cand = port_candidates(batch, port_codes, city_latest, seen)
     temp = F.col("_temperature").asc_nulls_last()
     new = insert_if_absent(
         cand, existing, ["port_code"], winner_order=[temp], keep_batch_duplicates=keep_batch_duplicates
@@ -154,14 +185,16 @@ def new_demographics(ports: DataFrame, demographics: DataFrame, existing: DataFr
     return conform(new, DIM_DEMOGRAPHICS)
 
 
-def batch_days(batch: DataFrame) -> DataFrame:
+def batch_days(batch: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Distinct day numbers of batch arrivals and of non-null, non-NaN departures (one scan)."""
+    if seen is not None:
+        return seen.where(F.col("kind") == "day").select(F.col("code").cast("int").alias("day_number"))
     days = F.explode(F.array(integer_part("arrdate"), integer_part("depdate"))).alias("day_number")
     return batch.select(days).where(F.col("day_number").isNotNull()).distinct()
 
 
-def new_days(batch: DataFrame, existing: DataFrame) -> DataFrame:
+def new_days(batch: DataFrame, existing: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Rows to add to ``dim_time``: calendar attributes of each observed day not yet present."""
-    days = batch_days(batch)
+    days = batch_days(batch, seen)
     known = existing.select(F.col("sas_timestamp").alias("day_number"))
     return conform(anti_join_keys(days, known, ["day_number"]).select(*calendar_columns("day_number")), DIM_TIME)

@@ -44,7 +44,7 @@ class FullLoad:
         self._cache = cache_dimensions
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Cache a bounded dimension when asked to (it is reused by every fact join)."""
+        """Cache a bounded table (dimensions, batch keys, latest readings) when asked to."""
         return df.cache() if self._cache else df
 
     @cached_property
@@ -62,13 +62,18 @@ class FullLoad:
         """Staged rows filed under their own arrival date."""
         return batch_rows(self.staged)
 
+    @cached_property
+    def seen(self) -> DataFrame:
+        """First-seen days of the batch's codes and its day numbers (one aggregate, bounded)."""
+        return self._keep(dims.batch_keys(self.batch))
+
     @cached_property
     def city_latest(self) -> DataFrame:
-        return latest_us_city_temperatures(self.inputs.city_temperatures)
+        return self._keep(latest_us_city_temperatures(self.inputs.city_temperatures))
 
     @cached_property
     def country_latest(self) -> DataFrame:
-        return latest_country_temperatures(self.inputs.country_temperatures)
+        return self._keep(latest_country_temperatures(self.inputs.country_temperatures))
 
     def _empty(self, name: str) -> DataFrame:
         return empty(self.spark, WAREHOUSE_SCHEMAS[name])
@@ -76,12 +81,14 @@ class FullLoad:
     @cached_property
     def dim_countries(self) -> DataFrame:
         return self._keep(dims.new_countries(
-            self.batch, self.inputs.country_codes, self.country_latest, self._empty("dim_countries")
+            self.batch, self.inputs.country_codes, self.country_latest, self._empty("dim_countries"), seen=self.seen
         ))
 
     @cached_property
     def dim_ports(self) -> DataFrame:
-        return self._keep(dims.new_ports(self.batch, self.inputs.port_codes, self.city_latest, self._empty("dim_ports")))
+        return self._keep(
+            dims.new_ports(self.batch, self.inputs.port_codes, self.city_latest, self._empty("dim_ports"), seen=self.seen)
+        )
 
     @cached_property
     def dim_airports(self) -> DataFrame:
@@ -93,7 +100,7 @@ class FullLoad:
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return self._keep(dims.new_days(self.batch, self._empty("dim_time")))
+        return self._keep(dims.new_days(self.batch, self._empty("dim_time"), seen=self.seen))
 
     @cached_property
     def _dims_broadcastable(self) -> bool:
@@ -118,13 +125,14 @@ class FullLoad:
         """Country dimension variant with one row per code (codes sharing a name both kept)."""
         return dims.new_countries(
             self.batch, self.inputs.country_codes, self.country_latest, self._empty("dim_countries"),
-            conflict="country_code",
+            conflict="country_code", seen=self.seen,
         )
 
     def ports_keeping_batch_duplicates(self) -> DataFrame:
         """Port dimension variant that inserts every candidate row of a new code."""
         return dims.new_ports(
-            self.batch, self.inputs.port_codes, self.city_latest, self._empty("dim_ports"), keep_batch_duplicates=True
+            self.batch, self.inputs.port_codes, self.city_latest, self._empty("dim_ports"), keep_batch_duplicates=True,
+            seen=self.seen,
         )
 
     def staged_day_counts(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:

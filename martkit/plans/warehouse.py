@@ -224,6 +224,8 @@ class Warehouse:
             raise EmptyDayError(f"staged days without rows: {', '.join(d.isoformat() for d in empty_days)}")
         batch = batch_rows(staged)
         countries, ports, airports, demographics, city_latest, country_latest = self._lookups()
+        # One scan of the batch gives every key the dimensions need; it is small and reused.
+        seen = dims.batch_keys(batch).checkpoint(eager=True)
 
         committed = self._committed_runs()
         exclude = None if run in committed else run
@@ -232,7 +234,7 @@ class Warehouse:
 
         # New rows are computed against the other runs only and written under this run's key,
         # so the writes never read what they replace and a rerun rewrites the same rows.
-        self._write_dimension("dim_ports", dims.new_ports(batch, ports, city_latest, current["dim_ports"]), run)
+        self._write_dimension("dim_ports", dims.new_ports(batch, ports, city_latest, current["dim_ports"], seen=seen), run)
         all_ports = self._dimension("dim_ports", visible)
         self._write_dimension(
             "dim_airports", dims.new_airports(all_ports, airports, current["dim_airports"]), run
@@ -241,9 +243,9 @@ class Warehouse:
             "dim_demographics", dims.new_demographics(all_ports, demographics, current["dim_demographics"]), run
         )
         self._write_dimension(
-            "dim_countries", dims.new_countries(batch, countries, country_latest, current["dim_countries"]), run
+            "dim_countries", dims.new_countries(batch, countries, country_latest, current["dim_countries"], seen=seen), run
         )
-        self._write_dimension("dim_time", dims.new_days(batch, current["dim_time"]), run)
+        self._write_dimension("dim_time", dims.new_days(batch, current["dim_time"], seen=seen), run)
         marker = spark.createDataFrame([(first.isoformat(), last.isoformat(), run)], _RUN_MARKER)
         marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_RUN).parquet(
             self.path(_RUNS)
