@@ -89,3 +89,26 @@ def fact_rejects(
         .when(F.col("port_id").isNull(), F.lit(REASON_PORT))
     )
     return flagged.select(*LAKE.fieldNames(), reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def write_facts(facts: DataFrame, path: str, mode: str = "replace") -> None:
+    """Write facts partitioned by arrival day.
+
+    ``replace`` overwrites only the days present in ``facts`` (dynamic partition overwrite);
+    ``append`` adds files. Numbered facts arrive range-partitioned by day, so each task writes
+    few day folders and no further shuffle is needed.
+    """
+    writer = facts.select(*FACT_IMMIGRATION.fieldNames()).write.partitionBy("arrdate")
+    if mode == "replace":
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    elif mode == "append":
+        writer.mode("append").parquet(path)
+    else:
+        raise ValueError(f"unknown write mode {mode!r}")
+
+
+def read_facts(spark, path: str) -> DataFrame:
+    """Read a fact table written by ``write_facts``."""
+    return spark.read.schema(FACT_IMMIGRATION).option("basePath", path).parquet(path).select(
+        *FACT_IMMIGRATION.fieldNames()
+    )

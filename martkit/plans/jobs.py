@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import quality
 from martkit.plans import estimates, models, raw_profiles, reports
+from martkit.plans.facts import read_facts, write_facts
 from martkit.plans.full_load import YEAR_FIRST, YEAR_LAST, FullLoad
 from martkit.plans.lake import (
     clean_arrivals,
@@ -173,7 +174,10 @@ def build_dim_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fact_immigration(spark: SparkSession, folder: str) -> DataFrame:
-    return full_load(spark, folder).fact_immigration()
+    """Number the full-year facts, write them partitioned by day to a fresh folder, read back."""
+    path = scratch_path(spark, "facts")
+    write_facts(full_load(spark, folder).fact_immigration(), path)
+    return read_facts(spark, path)
 
 
 def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,10 +371,9 @@ def _fresh_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, str,
 
 
 def initialize_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Set up a fresh warehouse twice (setup is repeatable); returns the table row counts."""
-    inputs = Inputs(spark, folder)
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.initialize(inputs)
+    """Set up a warehouse, load a day into it, set it up again; returns the table row counts."""
+    wh, lake_path, inputs = _fresh_warehouse(spark, folder)
+    wh.load_day(lake_path, YEAR_FIRST)
     return wh.initialize(inputs)
 
 

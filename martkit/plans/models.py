@@ -84,12 +84,13 @@ def daily_arrivals_forecast(facts: DataFrame, dim_ports: DataFrame, horizon: int
         return facts.sparkSession.createDataFrame([], "port_code string, forecast_date date, predicted_arrivals double")
     window_days = weeks * 7
     recent = daily.where(F.col("arrdate") > last - window_days)
-    per_dow = recent.groupBy("port_id", ((F.col("arrdate") + 4) % 7).alias("_dow")).agg(
+    # Day number 0 (1960-01-01) is a Friday, so (day + 5) % 7 is the weekday with 0 = Sunday.
+    per_dow = recent.groupBy("port_id", ((F.col("arrdate") + 5) % 7).alias("_dow")).agg(
         (F.sum("n") / F.lit(float(weeks))).alias("predicted_arrivals")
     )
     ports = recent.select("port_id").distinct()
     future = ports.select("port_id", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("_d"))
-    future = future.withColumn("_dow", (F.col("_d") + 4) % 7)
+    future = future.withColumn("_dow", (F.col("_d") + 5) % 7)
     out = future.join(per_dow, ["port_id", "_dow"], "left").join(
         bounded_broadcast(dim_ports.select("port_id", "port_code")), "port_id"
     )

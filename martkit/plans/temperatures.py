@@ -32,14 +32,14 @@ def write_city_snapshot(city_temperatures: DataFrame, path: str) -> DataFrame:
     """Replace the city temperature snapshot dataset at ``path``."""
     snap = latest_us_city_temperatures(city_temperatures)
     write_snapshot(snap, path)
-    return city_temperatures.sparkSession.read.schema(snap.schema).parquet(path)
+    return city_temperatures.sparkSession.read.schema(snap.schema).parquet(path).orderBy("City")
 
 
 def write_country_snapshot(country_temperatures: DataFrame, path: str) -> DataFrame:
     """Replace the country temperature snapshot dataset at ``path``."""
     snap = latest_country_temperatures(country_temperatures)
     write_snapshot(snap, path)
-    return country_temperatures.sparkSession.read.schema(snap.schema).parquet(path)
+    return country_temperatures.sparkSession.read.schema(snap.schema).parquet(path).orderBy("Country")
 
 
 def city_temperature_ties(city_temperatures: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from martkit.operators.relational import bounded_broadcast
 from martkit.plans import dimensions as dims
-from martkit.plans.facts import DAY_SHIFT, fact_rejects, fact_rows, with_fact_ids
+from martkit.plans.facts import DAY_SHIFT, fact_rejects, fact_rows, read_facts, with_fact_ids, write_facts
 from martkit.plans.full_load import FULL_LOAD_SQL
 from martkit.plans.lake import batch_rows, partition_key, range_filter, read_lake
 from martkit.plans.temperatures import latest_country_temperatures, latest_us_city_temperatures
@@ -113,13 +113,7 @@ class Warehouse:
         if name in DIMENSIONS:
             return self._dimension(name)
         if name == FACTS:
-            schema = WAREHOUSE_SCHEMAS[FACTS]
-            return (
-                self.spark.read.schema(schema)
-                .option("basePath", self.path(FACTS))
-                .parquet(self.path(FACTS))
-                .select(*schema.fieldNames())
-            )
+            return read_facts(self.spark, self.path(FACTS))
         return self.spark.read.schema(STAGING_SCHEMAS[name]).parquet(self.path(name))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -258,7 +252,6 @@ class Warehouse:
         lo, hi = _day_number(first), _day_number(last)
         if mode == "replace":
             numbered = with_fact_ids(facts, max_days=hi - lo + 1)
-            writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         elif mode == "append":
             current_facts = self.table(FACTS).where(F.col("arrdate").between(lo, hi))
             bases = [
@@ -269,10 +262,9 @@ class Warehouse:
             ]
             base_df = spark.createDataFrame(bases, "arrdate int, base bigint")
             numbered = with_fact_ids(facts, base_df, max_days=hi - lo + 1)
-            writer = numbered.write.mode("append")
         else:
             raise ValueError(f"unknown load mode {mode!r}")
-        writer.partitionBy("arrdate").parquet(self.path(FACTS))
+        write_facts(numbered, self.path(FACTS), mode=mode)
 
         reconciliation = reconcile(
             batch, self.table("dim_countries"), self.table("dim_ports"),
