@@ -163,7 +163,7 @@ class FullLoad:
 
 
 # The same derivation in portable SQL, as a chain of common table expressions over the input
-# tables. A query's reference SQL appends its own ``SELECT`` (or further ``, name AS (...)``
+# tables. A query's equivalent SQL appends its own ``SELECT`` (or further ``, name AS (...)``
 # expressions) to this prefix; tests compare each query with it.
 FULL_LOAD_SQL = LAKE_SQL + """,
 staged AS (
@@ -286,7 +286,7 @@ fact_immigration AS (
 )
 """
 
-# Reference SQL of the tables of a full-year load.
+# Equivalent SQL of the tables of a full-year load.
 DIM_COUNTRIES_SQL = FULL_LOAD_SQL + "SELECT * FROM dim_countries"
 DIM_PORTS_SQL = FULL_LOAD_SQL + "SELECT * FROM dim_ports"
 DIM_AIRPORTS_SQL = FULL_LOAD_SQL + "SELECT * FROM dim_airports"

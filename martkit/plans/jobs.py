@@ -416,14 +416,7 @@ def reload_arrival_day(spark: SparkSession, folder: str, day: dt.date = YEAR_FIR
     """Backfill the year, load ``day`` again and report per table whether anything changed."""
     wh, lake_path, _ = _fresh_warehouse(spark, folder)
     wh.backfill(lake_path, YEAR_FIRST, YEAR_LAST)
-    before = {n: df.checkpoint(eager=True) for n, df in wh.tables().items()}
-    wh.load_day(lake_path, day)
-    rows = []
-    for name, old in before.items():
-        new = wh.table(name)
-        unchanged = old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
-        rows.append((name, new.count(), unchanged))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, unchanged boolean")
+    return wh.reload_check(lake_path, day)
 
 
 def warehouse_sql_access(spark: SparkSession, folder: str) -> DataFrame:

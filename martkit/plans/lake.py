@@ -150,7 +150,7 @@ def raw_reconciliation(raw: DataFrame, lake: DataFrame) -> DataFrame:
 
 
 # The lake derivation in portable SQL: ``lake`` holds one cleaned row per raw record. Queries'
-# reference SQL continues this ``WITH`` clause.
+# equivalent SQL continues this ``WITH`` clause.
 LAKE_SQL = """
 WITH lake AS (
     SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS year,

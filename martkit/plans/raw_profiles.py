@@ -144,7 +144,7 @@ def country_name_collisions(country_codes: DataFrame, batch: DataFrame, dim_coun
     )
 
 
-# Reference SQL over the raw table and the lake.
+# Equivalent SQL over the raw table and the lake.
 AGE_BIRTH_YEAR_MISMATCH_SQL = """
 SELECT CAST(trunc(i94mon) AS INTEGER) AS file_month, count(*) AS rows,
        count(*) FILTER (WHERE i94yr IS NOT NULL AND i94bir IS NOT NULL AND biryear IS NOT NULL) AS checked,

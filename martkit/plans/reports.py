@@ -317,7 +317,7 @@ def reject_summary_by_day(rejects: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL of the reports over a full-year load, continuing the common table expressions
+# Equivalent SQL of the reports over a full-year load, continuing the common table expressions
 # of ``FULL_LOAD_SQL``.
 TOP_COUNTRIES_MONTH_SQL = FULL_LOAD_SQL + """
 SELECT c.country, count(*) AS count

@@ -31,6 +31,8 @@ from martkit.plans.full_load import FULL_LOAD_SQL
 from martkit.plans.lake import batch_rows, partition_key, range_filter, read_lake
 from martkit.plans.temperatures import latest_country_temperatures, latest_us_city_temperatures
 from martkit.schema import (
+    CONSTRAINTS,
+    FOREIGN_KEYS,
     STAGING_SCHEMAS,
     WAREHOUSE_SCHEMAS,
     conform,
@@ -287,6 +289,34 @@ class Warehouse:
         """Load one arrival day: stage, check, add dimension rows, write facts, reconcile."""
         return self.load(lake_path, day, day, mode=mode)
 
+    def reload_check(self, lake_path: str, day: dt.date) -> DataFrame:
+        """Load an already loaded ``day`` again and report, per table, whether it changed.
+
+        Dimensions are small and compared row for row. For facts only the day's partition is
+        copied and compared; every other day must keep exactly the same files, which the file
+        listing shows without reading them.
+        """
+        number = _day_number(day)
+        facts = self.table(FACTS)
+        files_before = set(facts.inputFiles())
+        day_before = facts.where(F.col("arrdate") == number).checkpoint(eager=True)
+        dims_before = {n: self.table(n).checkpoint(eager=True) for n in DIMENSIONS}
+        self.load_day(lake_path, day)
+
+        def same(a: DataFrame, b: DataFrame) -> bool:
+            return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+        rows = []
+        facts = self.table(FACTS)
+        touched = set(facts.inputFiles()) ^ files_before
+        others_kept = all(f"/arrdate={number}/" in path for path in touched)
+        day_same = same(day_before, facts.where(F.col("arrdate") == number))
+        rows.append((FACTS, facts.count(), others_kept and day_same))
+        for name, before in dims_before.items():
+            after = self.table(name)
+            rows.append((name, after.count(), same(before, after)))
+        return self.spark.createDataFrame(rows, "table_name string, row_count bigint, unchanged boolean")
+
     def backfill(
         self,
         lake_path: str,
@@ -339,7 +369,7 @@ def reconcile(
                       (s == f).alias("passed"))
 
 
-# Reference SQL of the stored loads, over the full-year derivation of ``FULL_LOAD_SQL``.
+# Equivalent SQL of the stored loads, over the full-year derivation of ``FULL_LOAD_SQL``.
 # The first day of 2016 is day number 20454.
 LOAD_FIRST_DAY_SQL = FULL_LOAD_SQL + "SELECT * FROM fact_immigration WHERE arrdate = 20454"
 
@@ -372,3 +402,76 @@ UNION ALL SELECT 'staging_demographics', count(*) FROM city_demographics
 UNION ALL SELECT 'staging_city_temperatures', count(*) FROM city_latest
 UNION ALL SELECT 'staging_country_temperatures', count(*) FROM country_latest
 """
+
+
+def _fact_table(name: str) -> str:
+    """The SQL relation of a warehouse table in ``FULL_LOAD_SQL`` (facts with their IDs)."""
+    return "fact_immigration" if name == FACTS else name
+
+
+def _unique_keys_sql() -> str:
+    parts = []
+    for table, spec in CONSTRAINTS.items():
+        for key, primary in [(spec.primary_key, True)] + [(k, False) for k in spec.unique_keys]:
+            cols = ", ".join(key)
+            full = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{cols}' AS key_columns, "
+                f"count(*) FILTER (WHERE full_key AND n > 1) + "
+                f"{'max(CASE WHEN NOT full_key THEN 1 ELSE 0 END)' if primary else '0'} AS duplicate_keys "
+                f"FROM (SELECT {cols}, {full} AS full_key, count(*) AS n FROM {_fact_table(table)} GROUP BY ALL) g"
+            )
+    return FULL_LOAD_SQL + ", checks AS (" + " UNION ALL ".join(parts) + (
+        ") SELECT table_name, key_columns, coalesce(duplicate_keys, 0) AS duplicate_keys, "
+        "coalesce(duplicate_keys, 0) = 0 AS passed FROM checks"
+    )
+
+
+def _foreign_keys_sql() -> str:
+    parts = [
+        f"SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent, count(*) AS orphan_rows "
+        f"FROM {_fact_table(child)} c WHERE c.{ccol} IS NOT NULL "
+        f"AND c.{ccol} NOT IN (SELECT {pcol} FROM {_fact_table(parent)} WHERE {pcol} IS NOT NULL)"
+        for child, ccol, parent, pcol in FOREIGN_KEYS
+    ]
+    return FULL_LOAD_SQL + ", checks AS (" + " UNION ALL ".join(parts) + (
+        ") SELECT child, parent, orphan_rows, orphan_rows = 0 AS passed FROM checks"
+    )
+
+
+def _not_null_sql() -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+        f"FROM {_fact_table(table)}"
+        for table, spec in CONSTRAINTS.items()
+        for c in spec.not_null
+    ]
+    return FULL_LOAD_SQL + ", checks AS (" + " UNION ALL ".join(parts) + (
+        ") SELECT table_name, column_name, null_rows, null_rows = 0 AS passed FROM checks"
+    )
+
+
+def _value_bounds_sql() -> str:
+    parts = []
+    for table, spec in CONSTRAINTS.items():
+        rel = _fact_table(table)
+        for c, n in spec.text_limits.items():
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE length({c}) > {n}) AS violations FROM {rel}")
+        for c, (p, s) in spec.decimal_limits.items():
+            parts.append(f"SELECT '{table}', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL "
+                         f"AND TRY_CAST({c} AS DECIMAL({p},{s})) IS NULL) FROM {rel}")
+        for c in spec.int_columns:
+            parts.append(f"SELECT '{table}', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL "
+                         f"AND TRY_CAST({c} AS INTEGER) IS NULL) FROM {rel}")
+    return FULL_LOAD_SQL + ", checks AS (" + " UNION ALL ".join(parts) + (
+        ") SELECT table_name, column_name, violations, violations = 0 AS passed FROM checks"
+    )
+
+
+# Equivalent SQL of the constraint checks over a full-year load, generated from the same
+# declared constraints the checks read.
+CHECK_UNIQUE_KEYS_SQL = _unique_keys_sql()
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+CHECK_REQUIRED_COLUMNS_SQL = _not_null_sql()
+CHECK_VALUE_BOUNDS_SQL = _value_bounds_sql()

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables.
+"""Each query against equivalent SQL, run by DuckDB over the same tables.
 
 Runs over the smallest scale and over the table copies with nulls, repeated rows and
 repeated keys.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from martkit.plans import full_load, jobs, lake, raw_profiles, reports, warehouse
-from tests.oracle import compare, duckdb_connection
+from tests.sql_equivalence import compare, duckdb_connection
 
 CASES = {
     "clean_arrivals_to_lake": (jobs.clean_arrivals_to_lake, lake.CLEAN_ARRIVALS_SQL),
@@ -73,6 +73,10 @@ CASES = {
     "weekly_arrivals_iso": (jobs.weekly_arrivals_iso, reports.WEEKLY_ARRIVALS_ISO_SQL),
     "quarterly_arrivals_by_country": (jobs.quarterly_arrivals_by_country, reports.QUARTERLY_ARRIVALS_BY_COUNTRY_SQL),
     "initialize_warehouse": (jobs.initialize_warehouse, warehouse.INITIALIZE_COUNTS_SQL),
+    "check_unique_keys": (jobs.check_unique_keys, warehouse.CHECK_UNIQUE_KEYS_SQL),
+    "check_foreign_keys": (jobs.check_foreign_keys, warehouse.CHECK_FOREIGN_KEYS_SQL),
+    "check_required_columns": (jobs.check_required_columns, warehouse.CHECK_REQUIRED_COLUMNS_SQL),
+    "check_value_bounds": (jobs.check_value_bounds, warehouse.CHECK_VALUE_BOUNDS_SQL),
     "load_arrival_day": (jobs.load_arrival_day, warehouse.LOAD_FIRST_DAY_SQL),
     "load_arrival_day_append": (jobs.load_arrival_day_append, warehouse.LOAD_FIRST_DAY_TWICE_SQL),
     "backfill_arrival_range": (jobs.backfill_arrival_range, full_load.FACT_IMMIGRATION_SQL),
@@ -94,14 +98,14 @@ def connections(small, odd):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql_small(spark, small, connections, name):
+def test_query_matches_equivalent_sql_small(spark, small, connections, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, small).collect(), connections[small].execute(sql).fetchall())
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - WRITERS))
-def test_query_matches_reference_sql_odd_rows(spark, odd, connections, name):
+def test_query_matches_equivalent_sql_odd_rows(spark, odd, connections, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, odd).collect(), connections[odd].execute(sql).fetchall())
     assert ok, msg

@@ -74,3 +74,26 @@ def test_day_scan_prunes_partitions(spark, small, scratch):
     staged = stage_day(read_lake(spark, f"{scratch}/lake"), dt.date(2016, 1, 1))
     plan = plan_text(staged)
     assert "PartitionFilters" in plan and "arrival_day" in plan.split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_inferred_csv_and_bulk_formats(spark, scratch):
+    from martkit.schema import COUNTRY_CODES
+    from martkit.sources.files import bulk_stage, read_csv_inferred, stage_parquet
+
+    # Made-up code list rows for the test.
+    rows = [("582", "ALPHA LAND"), ("060", "NA"), ("7", " SPACED")]
+    src = spark.createDataFrame(rows, "country_code string, country string")
+    src.coalesce(1).write.option("header", True).option("ignoreLeadingWhiteSpace", False).csv(f"{scratch}/csv")
+    src.write.json(f"{scratch}/json")
+    src.write.parquet(f"{scratch}/parquet")
+
+    inferred = read_csv_inferred(spark, f"{scratch}/csv")
+    assert dict(inferred.dtypes)["country_code"] == "int"  # inference turns codes into numbers
+
+    from_json = bulk_stage(spark, f"{scratch}/json", f"{scratch}/t1", COUNTRY_CODES, fmt="json", truncate=True)
+    from_csv = bulk_stage(spark, f"{scratch}/csv", f"{scratch}/t2", COUNTRY_CODES, fmt="csv",
+                          options={"header": "true"}, truncate=True)
+    from_parquet = stage_parquet(spark, f"{scratch}/parquet", f"{scratch}/t3", COUNTRY_CODES, truncate=True)
+    for staged in (from_json, from_csv, from_parquet):
+        assert sorted(tuple(r) for r in staged.collect()) == sorted(rows)
+    assert stage_parquet(spark, f"{scratch}/parquet", f"{scratch}/t3", COUNTRY_CODES).count() == 6

@@ -80,18 +80,18 @@ def test_interrupted_run_converges(spark, setup):
     """A run that wrote some dimension rows and stopped before committing is redone exactly."""
     inputs, lake, fresh = setup
     last = FIRST + dt.timedelta(days=2)
-    reference = fresh("reference")
-    reference.backfill(lake, FIRST, last)
+    uninterrupted = fresh("uninterrupted")
+    uninterrupted.backfill(lake, FIRST, last)
 
     crashed = fresh("crashed")
     run = f"{FIRST:%Y%m%d}-{last:%Y%m%d}"
     # Simulate a stop during the dimension writes: part of the ports of the run, no marker.
-    partial = reference.table("dim_ports").where(F.col("port_id") % 2 == 0)
+    partial = uninterrupted.table("dim_ports").where(F.col("port_id") % 2 == 0)
     crashed._write_dimension("dim_ports", partial, run)
     assert crashed.table("dim_ports").isEmpty()  # uncommitted rows are invisible
     crashed.backfill(lake, FIRST, last)
     for name in list(DIMENSIONS) + ["fact_immigration"]:
-        assert same_rows(crashed.table(name), reference.table(name)), name
+        assert same_rows(crashed.table(name), uninterrupted.table(name)), name
 
 
 def test_resume_skips_finished_days(spark, setup):
@@ -100,10 +100,10 @@ def test_resume_skips_finished_days(spark, setup):
     wh = fresh("wh")
     wh.backfill(lake, FIRST, FIRST + dt.timedelta(days=1))
     wh.backfill(lake, FIRST, last, days_per_run=1)
-    reference = fresh("reference")
-    reference.backfill(lake, FIRST, last)
+    uninterrupted = fresh("uninterrupted")
+    uninterrupted.backfill(lake, FIRST, last)
     for name in list(DIMENSIONS) + ["fact_immigration"]:
-        assert same_rows(wh.table(name), reference.table(name)), name
+        assert same_rows(wh.table(name), uninterrupted.table(name)), name
 
 
 def test_dimension_rows_never_change(spark, setup):
@@ -119,3 +119,25 @@ def test_dimension_rows_never_change(spark, setup):
     new = dims.new_ports(batch, changed, wh.table("staging_city_temperatures"), wh.table("dim_ports"))
     assert new.isEmpty()
     assert same_rows(before, wh.table("dim_ports"))
+
+
+def test_staged_rows_are_facts_plus_rejects(spark, small):
+    fl = FullLoad(Inputs(spark, small))
+    keys = ["year", "month", "day_key"]
+
+    def per_partition(df, name):
+        # The null-day partition gets key -1 so that it joins like any other partition.
+        keyed = df.withColumn("day_key", F.coalesce("arrival_day", F.lit(-1)))
+        return keyed.groupBy(*keys).count().withColumnRenamed("count", name)
+
+    staged = per_partition(fl.staged, "staged")
+    rejects = per_partition(fl.rejects, "rejects")
+    facts = per_partition(
+        fl.batch.join(fl.dim_countries.select("country_code"), "country_code").join(
+            fl.dim_ports.select("port_code"), "port_code"
+        ),
+        "facts",
+    )
+    joined = staged.join(rejects, keys, "left").join(facts, keys, "left").fillna(0)
+    assert joined.where(F.col("staged") != F.col("rejects") + F.col("facts")).isEmpty()
+    assert fl.facts.count() == facts.agg(F.sum("facts")).first()[0]
