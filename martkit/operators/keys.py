@@ -117,7 +117,8 @@ def number_within_groups(
     start: DataFrame | None = None,
     num_partitions: int | None = None,
     group_bound: int | None = None,
-) -> DataFrame:
+    with_totals: bool = False,
+):
     """Number each group's rows 1, 2, ... by ``order_cols`` ascending, NULLs first.
 
     Identical rows take consecutive numbers; every column of ``df`` must be the group or an
@@ -127,6 +128,8 @@ def number_within_groups(
     ``base``. ``num_partitions`` sets the number of range partitions (default: the session's
     shuffle partitions). ``group_bound``, an upper bound on the number of groups known to the
     caller (days of a load), lets the small offset tables be broadcast without counting them.
+    With ``with_totals`` the result is a pair: the numbered rows and the rows per group, read
+    from the checkpoint (no further pass over the input).
 
     Plan: identical rows are first collapsed to one row with a multiplicity (a partial, map-side
     aggregate); the distinct rows are range-partitioned on (group, order) from a sample and
@@ -178,4 +181,7 @@ def number_within_groups(
     lo = F.col("_chunk") * _CHUNK
     hi = F.least(F.col("_mult"), (F.col("_chunk") + 1) * _CHUNK) - 1
     rows = chunks.withColumn("_i", F.explode(F.sequence(lo, hi)))
-    return rows.select(*keys, (F.col("_first") + F.col("_i")).alias(number_col))
+    out = rows.select(*keys, (F.col("_first") + F.col("_i")).alias(number_col))
+    if with_totals:
+        return out, totals.groupBy(group_col).agg(F.sum("_total").cast("long").alias("rows"))
+    return out

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martkit.functions import calendar_columns, integer_part
 from martkit.operators.keys import anti_join_keys, assign_ids, current_max, insert_if_absent
 from martkit.operators.relational import fold
+from martkit.plans.lake import in_own_partition, partition_key
 from martkit.schema import DIM_AIRPORTS, DIM_COUNTRIES, DIM_DEMOGRAPHICS, DIM_PORTS, DIM_TIME, conform
 
 
@@ -39,6 +40,33 @@ def batch_keys(batch: DataFrame) -> DataFrame:
     )
 
 
+def load_keys(staged: DataFrame) -> DataFrame:
+    """``batch_keys`` of the staged rows filed under their own date, plus the rows per partition.
+
+    One scan and one map-side combined aggregate serve both the empty-day gate and every
+    dimension: kind 'partition' rows carry ``rows``, the number of staged rows of the partition
+    whose key (year * 10000 + month * 100 + day, as text) is ``code``.
+    """
+    own = in_own_partition()
+    arr, dep = integer_part("arrdate").cast("string"), integer_part("depdate").cast("string")
+
+    def entry(kind: str, code):
+        return F.struct(F.lit(kind).alias("kind"), code.alias("code"), own.alias("counted"))
+
+    entries = F.array(
+        F.struct(F.lit("partition").alias("kind"), partition_key().cast("string").alias("code"),
+                 F.lit(True).alias("counted")),
+        entry("country_code", F.col("country_code")),
+        entry("port_code", F.col("port_code")),
+        entry("day", arr),
+        entry("day", dep),
+    )
+    keys = staged.select(F.explode(entries).alias("k"), "arrival_date").select("k.*", "arrival_date")
+    return keys.where(F.col("counted") & F.col("code").isNotNull()).groupBy("kind", "code").agg(
+        F.min("arrival_date").alias("first_seen"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def first_seen(batch: DataFrame, key: str, seen: DataFrame | None = None) -> DataFrame:
     """Distinct non-null values of ``key`` with their earliest arrival date (map-side combined).
 

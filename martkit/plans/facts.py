@@ -57,16 +57,23 @@ def fact_rows(
     )
 
 
-def with_fact_ids(facts: DataFrame, day_bases: DataFrame | None = None, max_days: int | None = None) -> DataFrame:
+def with_fact_ids(
+    facts: DataFrame, day_bases: DataFrame | None = None, max_days: int | None = None, with_totals: bool = False
+):
     """Give facts their IDs: ``arrdate * 2^32 + n``, n numbering each day's facts by all other
     columns ascending (NULLs first), identical facts taking consecutive numbers.
 
     ``day_bases`` (arrdate, base) continues a day's numbering after ``base``, for appends;
-    ``max_days`` bounds the number of distinct days (the length of the loaded range).
+    ``max_days`` bounds the number of distinct days (the length of the loaded range). With
+    ``with_totals`` a second frame (arrdate, rows) gives the facts per day.
     """
-    numbered = number_within_groups(facts, "arrdate", FACT_ORDER_COLUMNS, "_n", start=day_bases, group_bound=max_days)
+    result = number_within_groups(
+        facts, "arrdate", FACT_ORDER_COLUMNS, "_n", start=day_bases, group_bound=max_days, with_totals=with_totals
+    )
+    numbered, totals = result if with_totals else (result, None)
     ident = (F.col("arrdate").cast("long") * F.lit(DAY_SHIFT) + F.col("_n")).alias("immigration_id")
-    return numbered.select(ident, *FACT_VALUE_COLUMNS)
+    out = numbered.select(ident, *FACT_VALUE_COLUMNS)
+    return (out, totals) if with_totals else out
 
 
 def fact_rejects(

@@ -28,7 +28,7 @@ from martkit.operators.relational import bounded_broadcast
 from martkit.plans import dimensions as dims
 from martkit.plans.facts import DAY_SHIFT, fact_rejects, fact_rows, read_facts, with_fact_ids, write_facts
 from martkit.plans.full_load import FULL_LOAD_SQL
-from martkit.plans.lake import batch_rows, partition_key, range_filter, read_lake
+from martkit.plans.lake import batch_rows, range_filter, read_lake
 from martkit.plans.temperatures import latest_country_temperatures, latest_us_city_temperatures
 from martkit.schema import (
     CONSTRAINTS,
@@ -186,10 +186,10 @@ class Warehouse:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(_RUN).parquet(self.path(name))
 
-    def _stage_checks(self, staged: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    def _stage_checks(self, seen: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
         """Rows per run date of the range, including dates with no partition."""
         counts = {
-            r[0]: r[1] for r in staged.groupBy(partition_key().alias("k")).count().collect()
+            int(r["code"]): r["rows"] for r in seen.where(F.col("kind") == "partition").collect()
         }
         rows = [(d, int(counts.get(_day_key(d), 0))) for d in day_range(first, last)]
         df = self.spark.createDataFrame(rows, "day date, staged_rows bigint")
@@ -214,14 +214,15 @@ class Warehouse:
         run = f"{first:%Y%m%d}-{last:%Y%m%d}"
         lake = read_lake(spark, lake_path)
         staged = lake.where(range_filter(first, last))
-        not_empty = self._stage_checks(staged, first, last)
+        # One scan of the staged days gives the rows per day and every key the dimensions need;
+        # the result is small (days and codes) and reused by every step below.
+        seen = dims.load_keys(staged).checkpoint(eager=True)
+        not_empty = self._stage_checks(seen, first, last)
         empty_days = [r[0] for r in not_empty.where(~F.col("passed")).collect()]
         if empty_days and not allow_empty:
             raise EmptyDayError(f"staged days without rows: {', '.join(d.isoformat() for d in empty_days)}")
         batch = batch_rows(staged)
         countries, ports, airports, demographics, city_latest, country_latest = self._lookups()
-        # One scan of the batch gives every key the dimensions need; it is small and reused.
-        seen = dims.batch_keys(batch).checkpoint(eager=True)
 
         committed = self._committed_runs()
         exclude = None if run in committed else run
@@ -253,7 +254,7 @@ class Warehouse:
         facts = fact_rows(batch, dim_countries, dim_ports, broadcast_dims=False)
         lo, hi = _day_number(first), _day_number(last)
         if mode == "replace":
-            numbered = with_fact_ids(facts, max_days=hi - lo + 1)
+            numbered, per_day = with_fact_ids(facts, max_days=hi - lo + 1, with_totals=True)
         elif mode == "append":
             current_facts = self.table(FACTS).where(F.col("arrdate").between(lo, hi))
             bases = [
@@ -263,14 +264,15 @@ class Warehouse:
                 .collect()
             ]
             base_df = spark.createDataFrame(bases, "arrdate int, base bigint")
-            numbered = with_fact_ids(facts, base_df, max_days=hi - lo + 1)
+            numbered, per_day = with_fact_ids(facts, base_df, max_days=hi - lo + 1, with_totals=True)
         else:
             raise ValueError(f"unknown load mode {mode!r}")
         write_facts(numbered, self.path(FACTS), mode=mode)
 
-        reconciliation = reconcile(
-            batch, self.table("dim_countries"), self.table("dim_ports"),
-            self.table(FACTS).where(F.col("arrdate").between(lo, hi)), first, last,
+        # Staged rows matching both dimensions per day were counted while numbering them;
+        # they are compared with the facts read back from the table.
+        reconciliation = reconcile_counts(
+            per_day, self.table(FACTS).where(F.col("arrdate").between(lo, hi)), first, last
         )
         if mode == "replace":
             failed = reconciliation.where(~F.col("passed")).collect()
@@ -348,6 +350,19 @@ class Warehouse:
         return self.table(FACTS).where(F.col("arrdate").between(lo, hi))
 
 
+def reconcile_counts(staged_per_day: DataFrame, facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per day of the range: matching staged rows (arrdate, rows) against facts of that day."""
+    spark = facts.sparkSession
+    staged = staged_per_day.select("arrdate", F.col("rows").alias("staged_matching"))
+    written = facts.groupBy("arrdate").agg(F.count(F.lit(1)).alias("fact_rows"))
+    days = spark.createDataFrame([(d, _day_number(d)) for d in day_range(first, last)], "day date, arrdate int")
+    out = days.join(F.broadcast(staged), "arrdate", "left").join(written, "arrdate", "left")
+    s = F.coalesce("staged_matching", F.lit(0)).cast("long")
+    f = F.coalesce("fact_rows", F.lit(0)).cast("long")
+    return out.select("day", s.alias("staged_matching"), f.alias("fact_rows"), (s - f).alias("difference"),
+                      (s == f).alias("passed"))
+
+
 def reconcile(
     batch: DataFrame,
     dim_countries: DataFrame,
