@@ -43,7 +43,7 @@ def anti_join_keys(df: DataFrame, target: DataFrame, keys: Sequence[str], null_s
 
 def insert_if_absent(
     candidates: DataFrame,
-    target: DataFrame,
+    target: DataFrame | None,
     keys: Sequence[str],
     winner_order: Sequence[Column | str] | None = None,
     keep_batch_duplicates: bool = False,
@@ -53,16 +53,20 @@ def insert_if_absent(
 
     By default one candidate per key is kept, the first by ``winner_order`` (a key seen earlier
     in the same batch also conflicts). With ``keep_batch_duplicates`` every candidate of an
-    absent key is kept.
+    absent key is kept. ``target=None`` stands for an empty table.
     """
     rows = candidates
     if not keep_batch_duplicates:
         rows = keep_one_per_key(rows, keys, winner_order or list(keys))
+    if target is None:
+        return rows
     return anti_join_keys(rows, target, keys, null_safe=null_safe)
 
 
-def current_max(target: DataFrame, id_col: str) -> int:
-    """The largest ID in ``target`` (0 when empty); a single value comes back to the driver."""
+def current_max(target: DataFrame | None, id_col: str) -> int:
+    """The largest ID in ``target`` (0 when empty or None); a single value comes back to the driver."""
+    if target is None:
+        return 0
     value = target.agg(F.max(id_col)).first()[0]
     return int(value) if value is not None else 0
 

@@ -1,8 +1,8 @@
 """Dimension builders: new rows for the five dimensions from one load's batch.
 
 Each builder takes the batch (lake rows filed under their own arrival date), the lookup inputs
-and the dimension's current contents, and returns only the rows to add, with IDs continuing
-after the current maximum. Existing rows and IDs never change.
+and the dimension's current contents (None for an empty dimension), and returns only the rows
+to add, with IDs continuing after the current maximum. Existing rows and IDs never change.
 
 A value's *first-seen day* is its earliest arrival date in the batch. Ordering new IDs by it
 makes one load of a date range give the same IDs as one load per day in ascending order.
@@ -99,7 +99,7 @@ def new_countries(
     batch: DataFrame,
     country_codes: DataFrame,
     country_latest: DataFrame,
-    existing: DataFrame,
+    existing: DataFrame | None,
     conflict: str = "country",
     seen: DataFrame | None = None,
 ) -> DataFrame:
@@ -140,7 +140,7 @@ def new_ports(
     batch: DataFrame,
     port_codes: DataFrame,
     city_latest: DataFrame,
-    existing: DataFrame,
+    existing: DataFrame | None,
     keep_batch_duplicates: bool = False,
     seen: DataFrame | None = None,
 ) -> DataFrame:
@@ -166,7 +166,7 @@ def new_ports(
     return conform(renamed, DIM_PORTS)
 
 
-def new_airports(ports: DataFrame, airports: DataFrame, existing: DataFrame) -> DataFrame:
+def new_airports(ports: DataFrame, airports: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Rows to add to ``dim_airports``: the airport whose ``ident`` equals a port code exactly.
 
     ``ports`` is the port dimension after its own update. Port IDs follow first-seen day and
@@ -194,7 +194,7 @@ _DEMOGRAPHIC_VALUES = ("median_age", "male_population", "female_population", "to
                        "number_of_veterans", "foreign_born", "avg_household_size", "race", "demo_count")
 
 
-def new_demographics(ports: DataFrame, demographics: DataFrame, existing: DataFrame) -> DataFrame:
+def new_demographics(ports: DataFrame, demographics: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Rows to add to ``dim_demographics``: one per port and race group of the port's city.
 
     Cities match on city name and state code, both ignoring case and without trimming. Exact
@@ -221,8 +221,9 @@ def batch_days(batch: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     return batch.select(days).where(F.col("day_number").isNotNull()).distinct()
 
 
-def new_days(batch: DataFrame, existing: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+def new_days(batch: DataFrame, existing: DataFrame | None, seen: DataFrame | None = None) -> DataFrame:
     """Rows to add to ``dim_time``: calendar attributes of each observed day not yet present."""
     days = batch_days(batch, seen)
-    known = existing.select(F.col("sas_timestamp").alias("day_number"))
-    return conform(anti_join_keys(days, known, ["day_number"]).select(*calendar_columns("day_number")), DIM_TIME)
+    if existing is not None:
+        days = anti_join_keys(days, existing.select(F.col("sas_timestamp").alias("day_number")), ["day_number"])
+    return conform(days.select(*calendar_columns("day_number")), DIM_TIME)

@@ -19,7 +19,6 @@ from martkit.plans import dimensions as dims
 from martkit.plans.facts import fact_rejects, fact_rows, with_fact_ids
 from martkit.plans.lake import LAKE_SQL, batch_rows, clean_arrivals, partition_date, range_filter
 from martkit.plans.temperatures import latest_country_temperatures, latest_us_city_temperatures
-from martkit.schema import WAREHOUSE_SCHEMAS, empty
 from martkit.sources.tables import Inputs
 
 YEAR_FIRST = dt.date(2016, 1, 1)
@@ -75,32 +74,29 @@ class FullLoad:
     def country_latest(self) -> DataFrame:
         return self._keep(latest_country_temperatures(self.inputs.country_temperatures))
 
-    def _empty(self, name: str) -> DataFrame:
-        return empty(self.spark, WAREHOUSE_SCHEMAS[name])
-
     @cached_property
     def dim_countries(self) -> DataFrame:
         return self._keep(dims.new_countries(
-            self.batch, self.inputs.country_codes, self.country_latest, self._empty("dim_countries"), seen=self.seen
+            self.batch, self.inputs.country_codes, self.country_latest, None, seen=self.seen
         ))
 
     @cached_property
     def dim_ports(self) -> DataFrame:
         return self._keep(
-            dims.new_ports(self.batch, self.inputs.port_codes, self.city_latest, self._empty("dim_ports"), seen=self.seen)
+            dims.new_ports(self.batch, self.inputs.port_codes, self.city_latest, None, seen=self.seen)
         )
 
     @cached_property
     def dim_airports(self) -> DataFrame:
-        return self._keep(dims.new_airports(self.dim_ports, self.inputs.airport_list, self._empty("dim_airports")))
+        return self._keep(dims.new_airports(self.dim_ports, self.inputs.airport_list, None))
 
     @cached_property
     def dim_demographics(self) -> DataFrame:
-        return self._keep(dims.new_demographics(self.dim_ports, self.inputs.city_demographics, self._empty("dim_demographics")))
+        return self._keep(dims.new_demographics(self.dim_ports, self.inputs.city_demographics, None))
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return self._keep(dims.new_days(self.batch, self._empty("dim_time"), seen=self.seen))
+        return self._keep(dims.new_days(self.batch, None, seen=self.seen))
 
     @cached_property
     def _dims_broadcastable(self) -> bool:
@@ -124,14 +120,14 @@ class FullLoad:
     def countries_by_code(self) -> DataFrame:
         """Country dimension variant with one row per code (codes sharing a name both kept)."""
         return dims.new_countries(
-            self.batch, self.inputs.country_codes, self.country_latest, self._empty("dim_countries"),
+            self.batch, self.inputs.country_codes, self.country_latest, None,
             conflict="country_code", seen=self.seen,
         )
 
     def ports_keeping_batch_duplicates(self) -> DataFrame:
         """Port dimension variant that inserts every candidate row of a new code."""
         return dims.new_ports(
-            self.batch, self.inputs.port_codes, self.city_latest, self._empty("dim_ports"), keep_batch_duplicates=True,
+            self.batch, self.inputs.port_codes, self.city_latest, None, keep_batch_duplicates=True,
             seen=self.seen,
         )
 
