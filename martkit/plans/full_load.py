@@ -332,3 +332,9 @@ per AS (SELECT arrdate, count(*) AS n FROM facts GROUP BY arrdate)
 SELECT day, coalesce(n, 0) AS staged_matching, coalesce(n, 0) AS fact_rows, 0 AS difference, true AS passed
 FROM days LEFT JOIN per ON per.arrdate = CAST(day - DATE '1960-01-01' AS INTEGER)
 """
+
+DIM_PORTS_KEEP_BATCH_DUPLICATES_SQL = FULL_LOAD_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY first_seen, port_code, temperature ASC NULLS LAST) AS BIGINT) AS port_id,
+       port_code, city AS port_city, state AS port_state, CAST(temperature AS DECIMAL(16,3)) AS average_temperature
+FROM port_candidates
+"""

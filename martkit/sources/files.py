@@ -114,13 +114,16 @@ def write_partitioned(
     ``mode='replace'`` overwrites only the partitions present in ``df`` (dynamic partition
     overwrite); ``mode='append'`` adds files and never replaces anything.
 
-    Rows are range-partitioned on the partition columns plus a row hash first: each output task
+    Rows are range-partitioned on the partition columns plus a spreading hash first: each output task
     then holds a contiguous slice of few partitions, so the file count stays proportional to the
     data, and a very large partition is spread over several tasks instead of one. The number
     of tasks is ``num_partitions``, by default the session's shuffle partitions.
     """
     cols = list(partition_cols)
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    # A hash of each row's position in its input task: exact copies of a row get different
+    # values, so even a record repeated very many times is split over tasks. Positions are
+    # fixed for a given input, so a rerun of a task places its rows the same way.
+    spread = F.xxhash64(F.monotonically_increasing_id())
     keys = [F.col(c) for c in cols] + [F.col("_spread")]
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.withColumn("_spread", spread).repartitionByRange(parts, *keys).drop("_spread")

@@ -23,6 +23,8 @@ CASES = {
     "build_dim_countries": (jobs.build_dim_countries, full_load.DIM_COUNTRIES_SQL),
     "build_dim_countries_by_code": (jobs.build_dim_countries_by_code, full_load.DIM_COUNTRIES_BY_CODE_SQL),
     "build_dim_ports": (jobs.build_dim_ports, full_load.DIM_PORTS_SQL),
+    "build_dim_ports_keep_batch_duplicates": (jobs.build_dim_ports_keep_batch_duplicates,
+                                              full_load.DIM_PORTS_KEEP_BATCH_DUPLICATES_SQL),
     "build_dim_airports": (jobs.build_dim_airports, full_load.DIM_AIRPORTS_SQL),
     "build_dim_demographics": (jobs.build_dim_demographics, full_load.DIM_DEMOGRAPHICS_SQL),
     "build_dim_time": (jobs.build_dim_time, full_load.DIM_TIME_SQL),

@@ -97,3 +97,18 @@ def test_inferred_csv_and_bulk_formats(spark, scratch):
     for staged in (from_json, from_csv, from_parquet):
         assert sorted(tuple(r) for r in staged.collect()) == sorted(rows)
     assert stage_parquet(spark, f"{scratch}/parquet", f"{scratch}/t3", COUNTRY_CODES).count() == 6
+
+
+def test_lake_write_splits_one_heavily_repeated_record(spark, scratch):
+    import os
+    from martkit.plans.lake import LAKE
+    from martkit.sources.files import write_partitioned
+
+    # Made-up rows: one record repeated 20,000 times, all on one day.
+    row = (2016, 1, 1, 30, "582", "P01", "Air", "Pleasure", "B2", "F", 1986, 20454.0, None, None, None)
+    df = spark.createDataFrame([row] * 20000, LAKE).repartition(4)
+    write_partitioned(df, f"{scratch}/lake", ["year", "month", "arrival_day"], num_partitions=4)
+    day = f"{scratch}/lake/year=2016/month=1/arrival_day=1"
+    files = [f for f in os.listdir(day) if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert spark.read.parquet(f"{scratch}/lake").count() == 20000
