@@ -64,3 +64,14 @@ def test_expressions_stay_in_generated_code(spark):
     df = spark.createDataFrame([(20454.5,)], "x double").select(sas_date("x").alias("d"), F.lit(1))
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_conform_rounds_half_up_to_declared_decimals(spark):
+    import decimal
+
+    from martkit.schema import DIM_COUNTRIES, conform
+
+    df = spark.createDataFrame([(1, "582", "X", 0.5005), (2, "583", "Y", -2.0625)],
+                               "country_id long, country_code string, country string, average_temperature double")
+    got = [r["average_temperature"] for r in conform(df, DIM_COUNTRIES).orderBy("country_id").collect()]
+    assert got == [decimal.Decimal("0.501"), decimal.Decimal("-2.063")]
