@@ -94,6 +94,10 @@ def age_birth_year_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return raw_profiles.age_birth_year_mismatch(Inputs(spark, folder).arrival_records)
 
 
+def departures_before_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_profiles.departures_before_arrival(Inputs(spark, folder).arrival_records)
+
+
 def arrivals_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
     return raw_profiles.arrivals_by_airline_month(Inputs(spark, folder).arrival_records)
 

@@ -74,6 +74,18 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
     ).select("column_name", "rows", F.col("null_rows").cast("long"), F.col("nan_rows").cast("long"))
 
 
+def departures_before_arrival(raw: DataFrame) -> DataFrame:
+    """Per file month: rows with both days, and rows whose departure day precedes the arrival day."""
+    arrival, departure = sas_date("arrdate"), sas_date("depdate")
+    both = arrival.isNotNull() & departure.isNotNull()
+    return raw.groupBy(integer_part("i94mon").alias("file_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(both).alias("with_both_days"),
+        F.count_if(both & (departure < arrival)).alias("departures_before_arrival"),
+        F.min(F.when(both & (departure < arrival), F.datediff(departure, arrival))).alias("most_days_before"),
+    )
+
+
 def arrivals_by_airline_month(raw: DataFrame) -> DataFrame:
     """Air arrivals per airline and file month, with distinct flight numbers."""
     air = raw.where(F.col("i94mode") == 1.0)
@@ -228,3 +240,17 @@ SELECT c.country, c.country_code, coalesce(a.n, 0) AS batch_arrivals,
 FROM country_codes c JOIN shared s ON s.country = c.country
 LEFT JOIN arrivals a ON a.country_code = c.country_code
 """
+
+DEPARTURES_BEFORE_ARRIVAL_SQL = """
+WITH r AS (
+    SELECT CAST(trunc(i94mon) AS INTEGER) AS file_month,
+           DATE '1960-01-01' + TRY_CAST(floor(arrdate) AS INTEGER) AS arrival,
+           DATE '1960-01-01' + TRY_CAST(floor(depdate) AS INTEGER) AS departure
+    FROM arrival_records
+)
+SELECT file_month, count(*) AS rows,
+       count(*) FILTER (WHERE arrival IS NOT NULL AND departure IS NOT NULL) AS with_both_days,
+       count(*) FILTER (WHERE departure < arrival) AS departures_before_arrival,
+       CAST(min(CASE WHEN departure < arrival THEN departure - arrival END) AS INTEGER) AS most_days_before
+FROM r GROUP BY file_month
+"""

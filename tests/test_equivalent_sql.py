@@ -38,6 +38,7 @@ CASES = {
     "raw_arrival_null_profile": (jobs.raw_arrival_null_profile, raw_profiles.RAW_NULL_PROFILE_SQL),
     "age_birth_year_mismatch": (jobs.age_birth_year_mismatch, raw_profiles.AGE_BIRTH_YEAR_MISMATCH_SQL),
     "arrivals_by_airline_month": (jobs.arrivals_by_airline_month, raw_profiles.ARRIVALS_BY_AIRLINE_MONTH_SQL),
+    "departures_before_arrival": (jobs.departures_before_arrival, raw_profiles.DEPARTURES_BEFORE_ARRIVAL_SQL),
     "overstays_by_country": (jobs.overstays_by_country, raw_profiles.OVERSTAYS_BY_COUNTRY_SQL),
     "repeat_admission_numbers": (jobs.repeat_admission_numbers, raw_profiles.REPEAT_ADMISSION_NUMBERS_SQL),
     "unknown_code_arrivals": (jobs.unknown_code_arrivals, raw_profiles.UNKNOWN_CODE_ARRIVALS_SQL),
