@@ -35,7 +35,7 @@ from martkit.sources.tables import Inputs
 from martkit.streaming import arrivals as streams
 
 _LOCK = threading.Lock()
-_FULL_LOADS: dict[tuple[int, str], FullLoad] = {}
+_FULL_LOADS: dict[tuple[str, int, str], FullLoad] = {}
 
 
 def full_load(spark: SparkSession, folder: str) -> FullLoad:
@@ -44,10 +44,10 @@ def full_load(spark: SparkSession, folder: str) -> FullLoad:
     Its dimensions are bounded by the code lists and the calendar, so they are cached once
     and reused; facts stay lazy and are recomputed from the inputs by each job.
     """
-    key = (id(spark), folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"))
     with _LOCK:
         fl = _FULL_LOADS.get(key)
-        if fl is None:
+        if fl is None or fl.spark is not spark:
             ensure_checkpoint_dir(spark)
             fl = FullLoad(Inputs(spark, folder), cache_dimensions=True)
             _FULL_LOADS[key] = fl
