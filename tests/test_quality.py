@@ -27,6 +27,7 @@ def test_correct_load_passes_everything(tables):
 
 
 def test_duplicate_key_fails(tables):
+    # Each failure test adds a deliberately broken row, made up for the test.
     bad = dict(tables, dim_ports=tables["dim_ports"].unionByName(tables["dim_ports"].limit(1)))
     out = quality.check_unique_keys(bad).where(~F.col("passed")).collect()
     assert {(r["table_name"], r["key_columns"]) for r in out} == {("dim_ports", "port_id"), ("dim_ports", "port_code")}

@@ -111,7 +111,8 @@ def test_dimension_rows_never_change(spark, setup):
     wh = fresh("wh")
     wh.load_day(lake, FIRST)
     before = wh.table("dim_ports").checkpoint(eager=True)
-    # A later batch whose port city changed must not touch the existing row.
+    # A later batch whose port city changed (a change made up for the test) must not touch the
+    # existing row.
     changed = inputs.port_codes.withColumn("city", F.lit("ELSEWHERE"))
     batch = batch_rows(stage_day(read_lake(spark, lake), FIRST))
     assert not dims.new_ports(batch, changed, wh.table("staging_city_temperatures"),
