@@ -370,7 +370,7 @@ def _fresh_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, str,
     lake_path = scratch_path(spark, "lake")
     write_lake(clean_arrivals(inputs.arrival_records), lake_path)
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.initialize(inputs)
+    wh.initialize(inputs, report=False)
     return wh, lake_path, inputs
 
 

@@ -134,10 +134,11 @@ class Warehouse:
         return {r[0] for r in done.select("day").distinct().collect()}
 
     # ----- setup ----------------------------------------------------------------------------
-    def initialize(self, inputs: Inputs) -> DataFrame:
+    def initialize(self, inputs: Inputs, report: bool = True) -> DataFrame | None:
         """Recreate all tables empty, then stage the six static inputs (replacing them).
 
-        Returns one row per table with its row count after setup.
+        Returns one row per table with its row count after setup (``report=False`` skips the
+        counting jobs and returns None).
         """
         spark = self.spark
         for name in DIMENSIONS:
@@ -163,7 +164,7 @@ class Warehouse:
         }
         for name, df in staged.items():
             conform(df, STAGING_SCHEMAS[name]).write.mode("overwrite").parquet(self.path(name))
-        return self.row_counts()
+        return self.row_counts() if report else None
 
     def row_counts(self) -> DataFrame:
         names = list(DIMENSIONS) + [FACTS] + list(STAGING_SCHEMAS)
