@@ -60,12 +60,3 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on ``keys`` where NULL equals NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
