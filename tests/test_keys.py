@@ -72,3 +72,14 @@ def test_assign_ids_continue_after_maximum(spark):
     rows = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     got = sorted(tuple(r) for r in assign_ids(rows, "id", ["k"], start_after=40).collect())
     assert got == [("a", 41), ("b", 42), ("c", 43)]
+
+
+def test_numbering_spreads_one_large_group_over_tasks(spark):
+    # Made-up rows: one group holds almost everything.
+    rows = [(1, i % 997, str(i)) for i in range(6000)] + [(2, i, "x") for i in range(30)]
+    df = spark.createDataFrame(rows, "g int, a int, b string").repartition(6)
+    numbered = number_within_groups(df, "g", ["a", "b"], "n", num_partitions=8)
+    tasks = numbered.where(F.col("g") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
+    got = numbered.where(F.col("g") == 1).agg(F.count("n"), F.countDistinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(got) == (6000, 6000, 1, 6000)
