@@ -165,7 +165,6 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without any text of the benchmark."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return find_benchmark_text(docs, benchmark).where("n_hit = 0").select(*docs.columns)

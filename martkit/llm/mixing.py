@@ -184,7 +184,7 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     return taken.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("_row", "rows")
 
 
-def take_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def take_mixture(docs: DataFrame) -> DataFrame:
     """Each document as often as the mix takes it."""
     mixed = mix_sources(docs, cyclic_weights(docs)).where("copies > 0").select("doc_id", "source", "digest", "copies").alias("m")
     keyed = docs.withColumn("_digest", F.xxhash64("text")).alias("d")

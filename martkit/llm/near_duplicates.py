@@ -177,7 +177,7 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("digest")
 
 
-def keep_one_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_each(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group: a row with the group's smallest id.
 
     Rows that repeat an id and text are one document, of which a single row stays.

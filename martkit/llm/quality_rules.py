@@ -152,7 +152,7 @@ def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("doc_id", *order, "n_kept_words", "n_failed_lines")
 
 
-def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_clean(docs: DataFrame) -> DataFrame:
     """Documents that pass, without their failed lines; ``n_chars`` follows the text."""
     rated = judge_lines(docs).where("kept").withColumn("text", F.col("cleaned_text"))
     if "n_chars" in docs.columns:

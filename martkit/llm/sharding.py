@@ -56,6 +56,6 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return place(docs).select("doc_id", "slot", "shard")
 
 
-def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def assign_shards(docs: DataFrame) -> DataFrame:
     """All documents with their shard."""
     return place(docs).drop("slot")

@@ -153,11 +153,13 @@ def text_columns(
     compute: Callable[[pa.RecordBatch, Texts], list],
     text: str = "text",
     carry: list[str] | None = None,
+    needs: list[str] | None = None,
 ) -> DataFrame:
     """Add columns computed from whole texts.
 
     ``compute`` gets some rows and their text and returns an array for each of ``new``.  Input
     columns in ``carry`` (all by default) are kept; a new column replaces one of the same name.
+    ``needs`` names columns that ``compute`` reads besides.
     """
     names = {f.name for f in new}
     kept = [c for c in (df.columns if carry is None else carry) if c not in names]
@@ -169,4 +171,4 @@ def text_columns(
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part, texts)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, names=[*kept, *(f.name for f in new)])
 
-    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
+    return df.select(*dict.fromkeys([*kept, text, *(needs or [])])).mapInArrow(run, schema)
