@@ -8,8 +8,8 @@ words.  Documents with equal sets form a class, and classes are compared:
 - Classes meet from the second branching on.  Those of a small node are all compared.  A large node is sorted
   by the next tokens of its paths, so that its children lie together; each class meets its ``NEIGHBOURS`` nearest and the node's
   smallest class.  Sorted nodes stream through a task, which holds a few rows of them at a time.
-- Candidates are confirmed on whole shingle sets.  The first candidate of each class is tried first;
-  then those that could still join two components.
+- Candidates are confirmed on whole shingle sets, a few for each class at a time.  Those whose classes are connected by then
+  are skipped, so a large group of near copies costs a few comparisons a member, not one for every pair.
 
 Two sets at similarity 0.75 meet in the second branching of some tree with probability
 1 - (1 - 0.75^2)^16, or 0.999998.  Texts without words, null ones included, are linked with nothing.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -34,6 +34,8 @@ PERCENT = 75
 TREES = 16
 STEPS = 4
 NEIGHBOURS = 12
+#: Candidates of a class are tried in turns; later turns begin with these.
+TRIES = (2, 6, 26)
 
 _ORDERS = np.random.default_rng(20).integers(1, 1 << 63, TREES * STEPS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -128,7 +130,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 alike = 100 * shared >= percent * (counts[0] + counts[1] - shared)
                 yield part.select(["a", "b"]).filter(pa.array(alike))
 
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -148,7 +150,8 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "digest")).alias("example"), F.any_value("paths").alias("paths"))
     steps = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(F.col("paths")[2 * t].alias("node"), F.col("paths")[2 * t + 1].alias("below")))
     nodes = classes.select("set_key", F.inline(steps)).repartition("node").sortWithinPartitions("node", "below", "set_key")
-    pairs = _stored(nodes.select("node", "set_key").mapInArrow(_meet, "a long, b long").distinct(), "candidates")
+    met = nodes.select("node", "set_key").mapInArrow(_meet, "a long, b long").distinct()
+    pairs = _stored(met.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy("a"))), "candidates")
 
     asked = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     wanted = classes.select("set_key", "example.*").join(asked, "set_key").alias("w")
@@ -156,14 +159,17 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     same = (F.col("d.digest") == F.col("w.digest")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
     texts = _stored(own.join(wanted, same).select("w.set_key", "d.text").dropDuplicates(["set_key"]), "candidate-texts")
 
-    links = _stored(_confirm(pairs.groupBy("b").agg(F.min("a").alias("a")), texts, shingle, percent), "links")
-    roots = components(links)
-    open_pairs = pairs
-    for end in ("a", "b"):
-        root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-        open_pairs = open_pairs.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-    more = _confirm(open_pairs.where("root_a != root_b").select("a", "b"), texts, shingle, percent)
-    roots = components(links.unionByName(_stored(more, "links")))
+    roots = None
+    for least, most in zip((1, *TRIES), (*TRIES, None), strict=True):
+        turn = pairs.where(F.col("rank") >= least) if most is None else pairs.where(F.col("rank").between(least, most - 1))
+        if roots is None:
+            links = _confirm(turn, texts, shingle, percent)
+        else:
+            for end in ("a", "b"):
+                root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+                turn = turn.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+            links = _confirm(turn.where("root_a != root_b"), texts, shingle, percent).union(roots)
+        roots = components(_stored(links, "links"))
 
     rooted = classes.select("set_key", "first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("set_key", "component_id")
