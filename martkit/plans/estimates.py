@@ -1,41 +1,37 @@
 """Approximate aggregates and sampling over the raw records, the lake and the facts.
 
-Each estimate states its error: distinct counts use HyperLogLog++ with a 1% relative standard
-deviation (small counts exactly), quantiles use Spark's percentile sketch with a rank error of 1/10000, and heavy
+Each estimate states its error: distinct counts use a HyperLogLog sketch with a relative standard
+error under 1%, quantiles use Spark's percentile sketch with a rank error of 1/10000, and heavy
 hitters are counted exactly with a map-side combined aggregate (exact counts satisfy any
 error bound and cost one partial aggregate per task, since ports are a bounded code list).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose estimated distinct count is below this are counted exactly.
-EXACT_BELOW = 1000
+from martkit.schema import LAKE_PARTITIONS
+
+# Registers of the distinct-count sketch, as a power of two: a relative standard error under 1%.
+DISTINCT_LG_K = 15
 # Accuracy parameter of percentile_approx; the rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Draws that a sample can choose from in each group, and equal rows that are numbered at once.
+DRAWS = 4
+COPY_BLOCK = 10_000
 
 
-def approx_distinct_admissions_per_port(
-    raw: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Estimated distinct non-null admission numbers per port code (NULL port one group).
+def approx_distinct_admissions_per_port(raw: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct non-null admission numbers per port code (NULL port one group), in one scan.
 
-    The sketch's register collisions matter only for small counts, where one collision is a
-    large relative error; ports whose estimate is under ``exact_below`` are therefore counted
-    exactly from their distinct (port, admission) pairs, a set bounded by ports times
-    ``exact_below``. Larger counts keep the sketch, whose error there is a fraction of 1%.
+    The sketch keeps small sets as lists of hashes, so they are counted all but exactly.
     """
-    est = raw.groupBy("i94port").agg(F.approx_count_distinct("admnum", rsd).alias("_est"))
-    small = F.broadcast(est.where(F.col("_est") < exact_below).select(F.col("i94port").alias("_port")))
-    pairs = raw.where(F.col("admnum").isNotNull()).select("i94port", "admnum")
-    pairs = pairs.join(small, pairs["i94port"].eqNullSafe(small["_port"]), "left_semi").distinct()
-    exact = pairs.groupBy(F.col("i94port").alias("_port")).agg(F.count(F.lit(1)).alias("_exact"))
-    out = est.join(exact, est["i94port"].eqNullSafe(exact["_port"]), "left")
-    return out.select("i94port", F.coalesce("_exact", "_est").cast("double").alias("distinct_admissions"))
+    hashed = F.when(F.col("admnum").isNotNull(), F.xxhash64("admnum"))
+    est = raw.groupBy("i94port").agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).alias("n"))
+    return est.select("i94port", F.coalesce("n", F.lit(0)).cast("double").alias("distinct_admissions"))
 
 
 def approx_stay_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -62,13 +58,27 @@ def heavy_hitter_ports(lake: DataFrame, threshold: float = 0.01) -> DataFrame:
     return hot.select("port_code", F.col("_n").cast("double").alias("est_arrivals"))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli, per task seed).
+def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42, by: Sequence[str] = LAKE_PARTITIONS) -> DataFrame:
+    """Keep each row with probability ``fraction``, separately in each group of ``by``.
 
-    Every arrival day is therefore sampled separately at the same rate; copies of a row are
-    drawn independently. The same seed over the same files gives the same sample.
+    A row is drawn by a hash of the seed, its values and its number among equal rows, so the sample does not depend on how
+    the files are laid out. Each group takes the first of ``DRAWS`` draws whose size is within three standard deviations.
     """
-    return df.where(F.rand(seed) < fraction)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPY_BLOCK))))
+    rest = F.least(F.lit(COPY_BLOCK).cast("long"), F.col("_n") - F.col("_block") * COPY_BLOCK)
+    copies = blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), rest)))
+
+    def drawn(draw: F.Column) -> F.Column:
+        value = F.xxhash64(F.lit(seed), draw, *df.columns, "_block", "_copy")
+        return F.pmod(value, F.lit(1 << 40)) < int(fraction * (1 << 40))
+
+    sizes = copies.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *(F.count_if(drawn(F.lit(i))).alias(f"_size_{i}") for i in range(DRAWS)))
+    expected = F.col("_rows") * fraction
+    fits = [F.when(F.abs(F.col(f"_size_{i}") - expected) <= 3 * F.sqrt(expected * (1 - fraction)), F.lit(i)) for i in range(DRAWS)]
+    chosen = sizes.select(*(F.col(c).alias(f"_by_{c}") for c in by), F.coalesce(*fits, F.lit(0)).alias("_draw"))
+    same = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+    return copies.join(chosen, same).where(drawn(F.col("_draw"))).select(*df.columns)
 
 
 def stay_quantile_check(facts: DataFrame) -> DataFrame:

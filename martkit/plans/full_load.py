@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martkit.operators.relational import BROADCAST_ROW_LIMIT
 from martkit.plans import dimensions as dims
 from martkit.plans.facts import fact_rejects, fact_rows, with_fact_ids
-from martkit.plans.lake import LAKE_SQL, batch_rows, clean_arrivals, partition_date, range_filter
+from martkit.plans.lake import LAKE_SQL, batch_rows, clean_arrivals, partition_date, range_filter, undated_filter
 from martkit.plans.temperatures import latest_country_temperatures, latest_us_city_temperatures
 from martkit.sources.tables import Inputs
 
@@ -56,6 +56,11 @@ class FullLoad:
         """Lake rows of every partition in the range."""
         return self.lake.where(range_filter(self.first, self.last))
 
+    @cached_property
+    def loaded_partitions(self) -> DataFrame:
+        """Lake rows of every partition that the range's months hold, those without an arrival day included."""
+        return self.lake.where(range_filter(self.first, self.last) | undated_filter(self.first, self.last))
+
     @cached_property
     def batch(self) -> DataFrame:
         """Staged rows filed under their own arrival date."""
@@ -109,13 +114,26 @@ class FullLoad:
         """Fact rows without their ID (enough for counts and groupings)."""
         return fact_rows(self.batch, self.dim_countries, self.dim_ports, self._dims_broadcastable)
 
+    def month_facts(self, year: int, month: int) -> DataFrame:
+        """Facts of one month without their ID.
+
+        A fact's arrival month is its file's month, so the filter is on plain file columns and reaches the scan.
+        """
+        if self._lake is not None:
+            lake = self._lake.where((F.col("year") == year) & (F.col("month") == month))
+        else:
+            raw = self.inputs.arrival_records
+            lake = clean_arrivals(raw.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month))))
+        return fact_rows(batch_rows(lake), self.dim_countries, self.dim_ports, self._dims_broadcastable)
+
     def fact_immigration(self) -> DataFrame:
         """Facts with their IDs (numbers each day's facts; runs a job and checkpoints)."""
         return with_fact_ids(self.facts, max_days=(self.last - self.first).days + 1)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return fact_rejects(self.staged, self.dim_countries, self.dim_ports, self._dims_broadcastable)
+        """Rows of all loaded partitions that yield no fact, each with its reason."""
+        return fact_rejects(self.loaded_partitions, self.dim_countries, self.dim_ports, self._dims_broadcastable)
 
     def countries_by_code(self) -> DataFrame:
         """Country dimension variant with one row per code (codes sharing a name both kept)."""
@@ -165,6 +183,11 @@ FULL_LOAD_SQL = LAKE_SQL + """,
 staged AS (
     SELECT * FROM lake WHERE year * 10000 + month * 100 + arrival_day BETWEEN 20160101 AND 20161231
 ),
+loaded_partitions AS (
+    SELECT * FROM lake
+    WHERE year * 10000 + month * 100 + arrival_day BETWEEN 20160101 AND 20161231
+       OR (arrival_day IS NULL AND year * 100 + month BETWEEN 201601 AND 201612)
+),
 batch AS (
     SELECT * FROM staged
     WHERE year(arrival_date) = year AND month(arrival_date) = month AND dayofmonth(arrival_date) = arrival_day
@@ -307,7 +330,7 @@ SELECT * FROM (
              OR dayofmonth(s.arrival_date) <> s.arrival_day THEN 'partition_mismatch'
         WHEN c.country_id IS NULL THEN 'unknown_country'
         WHEN p.port_id IS NULL THEN 'unknown_port' END AS reason
-    FROM staged s
+    FROM loaded_partitions s
     LEFT JOIN dim_countries c ON c.country_code = s.country_code
     LEFT JOIN dim_ports p ON p.port_code = s.port_code
 ) r WHERE reason IS NOT NULL

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from martkit.plans import estimates, models, raw_profiles, reports
 from martkit.plans.facts import read_facts, write_facts
 from martkit.plans.full_load import YEAR_FIRST, YEAR_LAST, FullLoad
 from martkit.plans.lake import (
+    batch_rows,
     clean_arrivals,
     clean_to_lake,
     partition_inventory,
@@ -31,11 +34,13 @@ from martkit.plans.lake import (
 from martkit.plans.temperatures import city_temperature_ties, write_city_snapshot, write_country_snapshot
 from martkit.plans.warehouse import Warehouse, reconcile
 from martkit.session import ensure_checkpoint_dir, scratch_path
+from martkit.sources.sas import read_sas_contents
 from martkit.sources.tables import Inputs
 from martkit.streaming import arrivals as streams
 
 _LOCK = threading.Lock()
 _FULL_LOADS: dict[tuple[str, int, str], FullLoad] = {}
+_STORED_YEARS: dict[tuple[str, int, str], tuple[Warehouse, str]] = {}
 
 
 def full_load(spark: SparkSession, folder: str) -> FullLoad:
@@ -129,6 +134,11 @@ def sample_arrivals_by_day(spark: SparkSession, folder: str, fraction: float = 0
     return estimates.sample_rows(clean_arrivals_to_lake(spark, folder), fraction, seed)
 
 
+def read_sas_arrival_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the monthly binary files as delivered, one task per file."""
+    return read_sas_contents(spark.read.parquet(f"{folder}/arrival_files.parquet"))
+
+
 # ----- temperatures ---------------------------------------------------------------------------
 def latest_us_city_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     """Write the US city temperature snapshot to a fresh folder; returns it."""
@@ -190,7 +200,7 @@ def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
     fl = full_load(spark, folder)
-    return reports.reject_summary_by_day(fl.rejects, fl.staged)
+    return reports.reject_summary_by_day(fl.rejects, fl.loaded_partitions)
 
 
 def country_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,17 +211,17 @@ def country_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
 # ----- reports over the full-year load ---------------------------------------------------------
 def report_top_countries_month(spark: SparkSession, folder: str, year: int = 2016, month: int = 1) -> DataFrame:
     fl = full_load(spark, folder)
-    return reports.top_countries_month(fl.facts, fl.dim_countries, fl.dim_time, year, month)
+    return reports.top_countries_month(fl.month_facts(year, month), fl.dim_countries, fl.dim_time, year, month)
 
 
 def report_top_ports_month(spark: SparkSession, folder: str, year: int = 2016, month: int = 1) -> DataFrame:
     fl = full_load(spark, folder)
-    return reports.top_ports_month(fl.facts, fl.dim_ports, fl.dim_time, year, month)
+    return reports.top_ports_month(fl.month_facts(year, month), fl.dim_ports, fl.dim_time, year, month)
 
 
 def report_arrivals_by_weekday(spark: SparkSession, folder: str, year: int = 2016, month: int = 1) -> DataFrame:
     fl = full_load(spark, folder)
-    return reports.arrivals_by_weekday(fl.facts, fl.dim_ports, fl.dim_time, year, month)
+    return reports.arrivals_by_weekday(fl.month_facts(year, month), fl.dim_ports, fl.dim_time, year, month)
 
 
 def arrivals_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,20 +336,31 @@ def daily_arrivals_forecast(spark: SparkSession, folder: str, horizon: int = 14)
 
 
 # ----- checks over the loaded warehouse ---------------------------------------------------------
+def stored_year(spark: SparkSession, folder: str) -> tuple[Warehouse, str]:
+    """A warehouse with all days of the year loaded, and its lake; shared by the checks of one session."""
+    key = (spark.sparkContext.applicationId, id(spark), folder.rstrip("/"))
+    with _LOCK:
+        if key not in _STORED_YEARS:
+            wh, lake_path, _ = _fresh_warehouse(spark, folder)
+            wh.backfill(lake_path, YEAR_FIRST, YEAR_LAST)
+            _STORED_YEARS[key] = wh, lake_path
+        return _STORED_YEARS[key]
+
+
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_unique_keys(full_load(spark, folder).tables(with_ids=True))
+    return quality.check_unique_keys(stored_year(spark, folder)[0].tables())
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_foreign_keys(full_load(spark, folder).tables())
+    return quality.check_foreign_keys(stored_year(spark, folder)[0].tables())
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_not_null(full_load(spark, folder).tables(with_ids=True))
+    return quality.check_not_null(stored_year(spark, folder)[0].tables())
 
 
 def check_value_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_value_bounds(full_load(spark, folder).tables())
+    return quality.check_value_bounds(stored_year(spark, folder)[0].tables())
 
 
 def check_staging_not_empty(
@@ -352,16 +373,30 @@ def check_staging_not_empty(
 def check_staging_fact_reconciliation(
     spark: SparkSession, folder: str, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST
 ) -> DataFrame:
-    fl = full_load(spark, folder)
-    return reconcile(fl.batch, fl.dim_countries, fl.dim_ports, fl.fact_immigration(), first, last)
+    """Lake rows that match the stored dimensions against the stored facts, per day."""
+    wh, lake_path = stored_year(spark, folder)
+    t = wh.tables()
+    return reconcile(batch_rows(read_lake(spark, lake_path)), t["dim_countries"], t["dim_ports"], t["fact_immigration"], first, last)
+
+
+STAGED_DAYS_SQL = """
+SELECT min(rows) FROM (
+    SELECT count(l.year) AS rows
+    FROM (SELECT explode(sequence(DATE '2016-01-01', DATE '2016-12-31')) AS day) d
+    LEFT JOIN lake l ON l.year = year(d.day) AND l.month = month(d.day) AND l.arrival_day = day(d.day)
+    GROUP BY d.day) t
+"""
 
 
-def run_quality_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged first day must not be empty: a user query and predicate run as a load gate."""
+def run_quality_check(
+    spark: SparkSession, folder: str, query: str = STAGED_DAYS_SQL, predicate: Callable[[Any], bool] = bool,
+    name: str = "every staged day has rows",
+) -> DataFrame:
+    """Run a check query over the warehouse tables and the lake; fail when ``predicate`` rejects its first value."""
     fl = full_load(spark, folder)
-    day = fl.staged.where((F.col("year") == 2016) & (F.col("month") == 1) & (F.col("arrival_day") == 1))
-    return quality.run_check(spark, day.agg(F.count(F.lit(1))), lambda n: n is not None and n > 0,
-                             name="staged 2016-01-01 not empty")
+    for table, df in {**fl.tables(), "lake": fl.lake}.items():
+        df.createOrReplaceTempView(table)
+    return quality.run_check(spark, query, predicate, name=name)
 
 
 # ----- the stored warehouse -------------------------------------------------------------------
@@ -408,7 +443,7 @@ def backfill_arrival_range(
 
 def resume_backfill_after_stop(
     spark: SparkSession, folder: str, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST,
-    stop_after_days: int = 45, days_per_run: int | None = None,
+    stop_after_days: int = 45, days_per_run: int = 183,
 ) -> DataFrame:
     """Load the first ``stop_after_days`` days, then run the whole range again with resume."""
     wh, lake_path, _ = _fresh_warehouse(spark, folder)
@@ -423,23 +458,22 @@ def reload_arrival_day(spark: SparkSession, folder: str, day: dt.date = YEAR_FIR
     return wh.reload_check(lake_path, day)
 
 
-def warehouse_sql_access(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill January, register the tables as views and run an analyst query over them."""
-    wh, lake_path, _ = _fresh_warehouse(spark, folder)
-    wh.backfill(lake_path, YEAR_FIRST, dt.date(2016, 1, 31))
-    wh.register_views()
-    return spark.sql(
-        """
-        SELECT c.country, p.port_city, count(*) AS arrivals, avg(f.age) AS average_age,
-               max(t.average_temperature) AS city_temperature
-        FROM fact_immigration f
-        JOIN dim_countries c ON c.country_id = f.country_id
-        JOIN dim_ports p ON p.port_id = f.port_id
-        LEFT JOIN (SELECT upper(City) AS city_key, max(AverageTemperature) AS average_temperature
-                   FROM staging_city_temperatures GROUP BY upper(City)) t ON t.city_key = upper(p.port_city)
-        GROUP BY c.country, p.port_city
-        """
-    )
+ARRIVALS_BY_COUNTRY_AND_CITY_SQL = """
+SELECT c.country, p.port_city, count(*) AS arrivals, avg(f.age) AS average_age,
+       max(t.average_temperature) AS city_temperature
+FROM fact_immigration f
+JOIN dim_countries c ON c.country_id = f.country_id
+JOIN dim_ports p ON p.port_id = f.port_id
+LEFT JOIN (SELECT upper(City) AS city_key, max(AverageTemperature) AS average_temperature
+           FROM staging_city_temperatures GROUP BY upper(City)) t ON t.city_key = upper(p.port_city)
+GROUP BY c.country, p.port_city
+"""
+
+
+def warehouse_sql_access(spark: SparkSession, folder: str, query: str = ARRIVALS_BY_COUNTRY_AND_CITY_SQL) -> DataFrame:
+    """Run an analyst's query over the stored tables of the whole year, registered as views."""
+    stored_year(spark, folder)[0].register_views()
+    return spark.sql(query)
 
 
 # ----- streams --------------------------------------------------------------------------------

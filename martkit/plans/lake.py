@@ -101,6 +101,12 @@ def range_filter(first: dt.date, last: dt.date) -> F.Column:
     return partition_key().between(_key(first), _key(last))
 
 
+def undated_filter(first: dt.date, last: dt.date) -> F.Column:
+    """Partition filter for rows without an arrival day in the files of a range's months."""
+    month = F.col("year") * 100 + F.col("month")
+    return F.col("arrival_day").isNull() & month.between(first.year * 100 + first.month, last.year * 100 + last.month)
+
+
 def stage_day(lake: DataFrame, day: dt.date, allow_empty: bool = False) -> DataFrame:
     """The lake partition of one run date; fails when it holds no rows.
 
@@ -112,11 +118,6 @@ def stage_day(lake: DataFrame, day: dt.date, allow_empty: bool = False) -> DataF
     return staged
 
 
-def stage_range(lake: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Lake partitions of every run date in an inclusive range."""
-    return lake.where(range_filter(first, last))
-
-
 def partition_inventory(lake: DataFrame) -> DataFrame:
     """Rows per lake partition and how many disagree with the partition's date."""
     mismatched = F.col("arrival_date").isNull() | (F.year("arrival_date") != F.col("year")) | (

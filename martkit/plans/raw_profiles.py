@@ -52,10 +52,12 @@ def late_arrival_records(raw: DataFrame) -> DataFrame:
 def duplicate_raw_arrivals(raw: DataFrame) -> DataFrame:
     """Records delivered more than once (equal in every column), with their number of copies.
 
-    The grouping is combined map-side, so even one record repeated very many times is counted
-    without gathering its copies into one task.
+    Rows are grouped by their identifying columns and two hashes of all values, so only narrow rows are shuffled.
     """
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    marked = [F.concat_ws(",", *(F.when(F.col(c).isNull(), F.lit(i)) for i, c in enumerate(raw.columns)))]
+    values = [F.xxhash64(*marked, *raw.columns).alias("_a"), F.xxhash64(F.lit(1), *marked, *raw.columns).alias("_b")]
+    groups = raw.select("cicid", "i94yr", "i94mon", *values).groupBy("cicid", "i94yr", "i94mon", "_a", "_b")
+    groups = groups.agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return groups.select("cicid", "i94yr", "i94mon", "copies")
 
 

@@ -14,6 +14,7 @@ from martkit.functions import day_to_date
 from martkit.operators.relational import bounded_broadcast, top_k
 from martkit.plans.full_load import FULL_LOAD_SQL
 from martkit.plans.lake import partition_date
+from martkit.schema import LAKE_PARTITIONS
 
 
 def _month_days(dim_time: DataFrame, year: int, month: int) -> DataFrame:
@@ -307,14 +308,14 @@ def foreign_born_by_state(demographics: DataFrame) -> DataFrame:
     return per.select("state_code", "cities", "total_population", "foreign_born", share.alias("foreign_born_share"))
 
 
-def reject_summary_by_day(rejects: DataFrame, staged: DataFrame) -> DataFrame:
-    """Rejected rows per partition date and reason, beside all staged rows of that partition."""
-    pdate = partition_date().alias("partition_date")
-    per = rejects.groupBy(pdate, "reason").agg(F.count(F.lit(1)).alias("rejects"))
-    totals = staged.groupBy(pdate).agg(F.count(F.lit(1)).alias("staged"))
-    return per.join(totals, per["partition_date"].eqNullSafe(totals["partition_date"])).select(
-        per["partition_date"], "reason", "rejects", "staged"
-    )
+def reject_summary_by_day(rejects: DataFrame, lake: DataFrame) -> DataFrame:
+    """Rejected rows per lake partition and reason, beside all rows of that partition."""
+    per = rejects.groupBy(*LAKE_PARTITIONS, "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    totals = lake.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("staged"))
+    same = [per[c].eqNullSafe(totals[c]) for c in LAKE_PARTITIONS]
+    return per.join(totals, same).select(
+        *(per[c] for c in LAKE_PARTITIONS), "reason", "rejects", "staged"
+    ).select(*LAKE_PARTITIONS, partition_date().alias("partition_date"), "reason", "rejects", "staged")
 
 
 # Equivalent SQL of the reports over a full-year load, continuing the common table expressions
@@ -548,12 +549,16 @@ REJECT_SUMMARY_BY_DAY_SQL = FULL_LOAD_SQL + """
              OR dayofmonth(s.arrival_date) <> s.arrival_day THEN 'partition_mismatch'
         WHEN c.country_id IS NULL THEN 'unknown_country'
         WHEN p.port_id IS NULL THEN 'unknown_port' END AS reason
-    FROM staged s
+    FROM loaded_partitions s
     LEFT JOIN dim_countries c ON c.country_code = s.country_code
     LEFT JOIN dim_ports p ON p.port_code = s.port_code
 ),
-dated AS (SELECT *, try_cast(printf('%04d-%02d-%02d', year, month, arrival_day) AS DATE) AS partition_date FROM rejects)
-SELECT partition_date, reason, count(*) AS rejects,
-       (SELECT count(*) FROM dated d2 WHERE d2.partition_date IS NOT DISTINCT FROM d.partition_date) AS staged
-FROM dated d WHERE reason IS NOT NULL GROUP BY partition_date, reason
+per_reason AS (
+    SELECT year, month, arrival_day, reason, count(*) AS rejects,
+           sum(count(*)) OVER (PARTITION BY year, month, arrival_day) AS staged
+    FROM rejects GROUP BY year, month, arrival_day, reason
+)
+SELECT year, month, arrival_day, try_cast(printf('%04d-%02d-%02d', year, month, arrival_day) AS DATE) AS partition_date,
+       reason, rejects, CAST(staged AS BIGINT) AS staged
+FROM per_reason WHERE reason IS NOT NULL
 """

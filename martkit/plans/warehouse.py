@@ -9,15 +9,17 @@ Layout under the warehouse root (all Parquet):
 - ``_days/run=<key>/``      days whose facts a run has written and reconciled
 
 A load run stages its days, checks that none is empty, computes new dimension rows against the
-committed ones, materializes and writes them under its own run key, marks the run committed,
+committed ones, writes them under a run key that no other run ever uses, marks the run committed,
 then writes each day's facts (replacing only those days) and reconciles them. Readers see only
-committed runs. Rerunning an interrupted run recomputes its rows under the same key, so the
-result equals an uninterrupted run; days already marked finished are skipped on resume.
+committed runs, and committed rows are never written again, so loading a day once more with late
+records only adds rows. A run that stopped before its marker leaves rows that nobody reads; days
+already marked finished are skipped on resume.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,8 @@ from martkit.sources.tables import Inputs
 
 DIMENSIONS = ("dim_countries", "dim_ports", "dim_airports", "dim_demographics", "dim_time")
 FACTS = "fact_immigration"
+# A backfill that stops repeats at most so many days.
+DAYS_PER_RUN = 183
 _RUN = "run"
 _RUNS = "_runs"
 _DAYS = "_days"
@@ -101,13 +105,11 @@ class Warehouse:
             self._runs = sorted(r[0] for r in markers.select(_RUN).distinct().collect())
         return list(self._runs)
 
-    def _dimension(self, name: str, runs: list[str] | None = None, exclude: str | None = None) -> DataFrame:
+    def _dimension(self, name: str, runs: list[str] | None = None) -> DataFrame:
         schema = WAREHOUSE_SCHEMAS[name]
         full = T.StructType(schema.fields + [T.StructField(_RUN, T.StringType())])
         df = self.spark.read.schema(full).parquet(self.path(name))
         runs = self._committed_runs() if runs is None else runs
-        if exclude is not None:
-            runs = [r for r in runs if r != exclude]
         return df.where(F.col(_RUN).isin(runs)).select(*schema.fieldNames())
 
     def table(self, name: str) -> DataFrame:
@@ -212,7 +214,7 @@ class Warehouse:
         last = last or first
         spark = self.spark
         ensure_checkpoint_dir(spark)
-        run = f"{first:%Y%m%d}-{last:%Y%m%d}"
+        run = f"{first:%Y%m%d}-{last:%Y%m%d}-{uuid.uuid4().hex[:12]}"
         lake = read_lake(spark, lake_path)
         staged = lake.where(range_filter(first, last))
         # One scan of the staged days gives the rows per day and every key the dimensions need;
@@ -226,12 +228,10 @@ class Warehouse:
         countries, ports, airports, demographics, city_latest, country_latest = self._lookups()
 
         committed = self._committed_runs()
-        exclude = None if run in committed else run
-        current = {n: self._dimension(n, committed, exclude=exclude) for n in DIMENSIONS}
-        visible = [r for r in committed if r != run] + [run]
+        current = {n: self._dimension(n, committed) for n in DIMENSIONS}
+        visible = [*committed, run]
 
-        # New rows are computed against the other runs only and written under this run's key,
-        # so the writes never read what they replace and a rerun rewrites the same rows.
+        # Only rows that no committed run has are written, under this run's own key.
         self._write_dimension("dim_ports", dims.new_ports(batch, ports, city_latest, current["dim_ports"], seen=seen), run)
         all_ports = self._dimension("dim_ports", visible)
         self._write_dimension(
@@ -269,6 +269,8 @@ class Warehouse:
         else:
             raise ValueError(f"unknown load mode {mode!r}")
         write_facts(numbered, self.path(FACTS), mode=mode)
+        if mode == "replace":
+            self._clear_days(per_day, lo, hi)
 
         # Staged rows matching both dimensions per day were counted while numbering them;
         # they are compared with the facts read back from the table.
@@ -288,6 +290,13 @@ class Warehouse:
         day_facts = self.table(FACTS).where(F.col("arrdate").between(lo, hi))
         return LoadResult(first, last, day_facts, rejects, reconciliation, not_empty)
 
+    def _clear_days(self, per_day: DataFrame, lo: int, hi: int) -> None:
+        """Empty the stored days of a range that have no facts any more."""
+        stored = self.table(FACTS).where(F.col("arrdate").between(lo, hi)).select("arrdate").distinct()
+        columns = [f for f in WAREHOUSE_SCHEMAS[FACTS].fields if f.name != "arrdate"]
+        for (day,) in stored.join(per_day, "arrdate", "left_anti").collect():
+            empty(self.spark, T.StructType(columns)).write.mode("overwrite").parquet(f"{self.path(FACTS)}/arrdate={day}")
+
     def load_day(self, lake_path: str, day: dt.date, mode: str = "replace") -> LoadResult:
         """Load one arrival day: stage, check, add dimension rows, write facts, reconcile."""
         return self.load(lake_path, day, day, mode=mode)
@@ -325,13 +334,13 @@ class Warehouse:
         lake_path: str,
         first: dt.date,
         last: dt.date,
-        days_per_run: int | None = None,
+        days_per_run: int = DAYS_PER_RUN,
         allow_empty: bool = False,
         resume: bool = True,
     ) -> DataFrame:
         """Load every day of an inclusive range, equal to daily loads in ascending order.
 
-        The range is loaded in runs of ``days_per_run`` days (default: one run). With
+        The range is loaded in runs of ``days_per_run`` days, each marked finished at its end. With
         ``resume``, days already marked finished at the start of the range are skipped, so a
         restarted backfill converges to the uninterrupted result. Returns the range's facts.
         """
@@ -340,10 +349,9 @@ class Warehouse:
             done = self.finished_days()
             while start <= last and _day_key(start) in done:
                 start += dt.timedelta(days=1)
-        step = days_per_run or (last - first).days + 1
         run_first = first
         while run_first <= last:
-            run_last = min(last, run_first + dt.timedelta(days=step - 1))
+            run_last = min(last, run_first + dt.timedelta(days=days_per_run - 1))
             if run_last >= start:
                 self.load(lake_path, max(run_first, start), run_last, allow_empty=allow_empty)
             run_first = run_last + dt.timedelta(days=1)

@@ -11,19 +11,15 @@ from pyspark.sql import types as T
 from martkit.schema import conform
 
 
+# A text that no file holds.
+NO_TEXT = "\u0001"
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read headed CSV and infer column types (one extra pass over the file)."""
     return spark.read.csv(path, header=True, inferSchema=True, sep=sep, escape='"')
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    """Every column as text plus a column that captures malformed lines."""
-    return T.StructType(
-        [T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema.fields))]
-        + [T.StructField("_corrupt", T.StringType())]
-    )
-
-
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -45,6 +41,8 @@ def read_delimited(
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .option("columnPruning", False)
+        # Without a null marker of its own, Spark also reads a quoted empty text as NULL.
+        .option("nullValue", NO_TEXT)
         .csv(path)
     )
 
@@ -93,8 +91,12 @@ def bulk_stage(
     options: Mapping[str, str] | None = None,
     truncate: bool = False,
 ) -> DataFrame:
-    """Stage any Hadoop URI in the given format (csv, json, parquet, orc ...) into a typed table."""
-    reader = spark.read.format(fmt).options(**(options or {}))
+    """Stage any Hadoop URI in the given format (csv, json, parquet, orc ...) into a typed table.
+
+    A malformed row of a text format fails the load before anything is committed.
+    """
+    strict = {"mode": "FAILFAST", "columnPruning": "false"} if fmt.lower() in ("csv", "json") else {}
+    reader = spark.read.format(fmt).options(**{**strict, **(options or {})})
     if fmt.lower() in ("csv", "json", "text"):
         reader = reader.schema(schema)
     staged = conform(reader.load(uri), schema)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.schema import RAW_ARRIVALS
@@ -34,6 +35,8 @@ def _decoder(columns: list[tuple[str, bool]], file_format, chunk_rows: int, enco
     """The per-task decoding function; self-contained so executors need only pandas and numpy."""
 
     def decode(batches):
+        import io
+
         import numpy as np
         import pandas as pd
 
@@ -56,7 +59,10 @@ def _decoder(columns: list[tuple[str, bool]], file_format, chunk_rows: int, enco
 
         for batch in batches:
             for path in batch["path"]:
-                local = path[len("file:"):] if path.startswith("file:") else path
+                if isinstance(path, (bytes, bytearray)):
+                    local = io.BytesIO(path)
+                else:
+                    local = path[len("file:"):] if path.startswith("file:") else path
                 with pd.read_sas(local, format=file_format, chunksize=chunk_rows, encoding=encoding) as reader:
                     for chunk in reader:
                         yield conform(chunk)
@@ -89,3 +95,16 @@ def read_sas_files(
 
     columns = [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields]
     return listing.mapInPandas(_decoder(columns, file_format, chunk_rows, encoding), schema)
+
+
+def read_sas_contents(
+    files: DataFrame, content: str = "content", schema: T.StructType = RAW_ARRIVALS, file_format: str = "sas7bdat", encoding: str = "utf-8"
+) -> DataFrame:
+    """Decode whole SAS files held in a binary column, one task per file.
+
+    The files come from a table that Spark reads, so they can lie in any store. Blank text is NULL.
+    """
+    columns = [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields]
+    opened = files.select(F.col(content).alias("path")).repartition(max(1, files.count()))
+    decoded = opened.mapInPandas(_decoder(columns, file_format, CHUNK_ROWS, encoding), schema)
+    return decoded.select(*(F.nullif(F.col(n), F.lit("")).alias(n) if text else F.col(n) for n, text in columns))

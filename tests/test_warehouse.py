@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.operators.quality import check_foreign_keys
 from martkit.plans import dimensions as dims
 from martkit.plans.full_load import FullLoad
 from martkit.plans.lake import batch_rows, clean_arrivals, read_lake, stage_day, write_lake
@@ -67,6 +68,33 @@ def test_reload_changes_nothing_and_append_duplicates(spark, setup):
     assert rec["difference"] == -n1 and not rec["passed"]
 
 
+def test_reload_with_late_records_keeps_all_rows(spark, setup):
+    """Records made up for the test arrive late: a new port, country and departure day on a loaded day."""
+    inputs, lake, fresh = setup
+    wh = fresh("wh")
+    wh.backfill(lake, FIRST, FIRST + dt.timedelta(days=1))
+    before = {n: wh.table(n).checkpoint(eager=True) for n in DIMENSIONS}
+    code = inputs.port_codes.join(before["dim_ports"], "port_code", "left_anti").where("city is not null").first()["port_code"]
+    late = read_lake(spark, lake).where("month = 1 and arrival_day = 1").limit(1)
+    write_lake(late.withColumns({"port_code": F.lit(code), "depdate": F.lit(20800.0)}), lake, mode="append")
+    wh.load_day(lake, FIRST)
+    for n, df in before.items():
+        assert df.exceptAll(wh.table(n)).isEmpty(), n
+    assert wh.table("dim_ports").where(F.col("port_code") == code).count() == 1
+    assert check_foreign_keys(wh.tables()).where(~F.col("passed")).isEmpty()
+
+
+def test_reload_clears_a_day_without_facts(spark, setup):
+    _, lake, fresh = setup
+    wh = fresh("wh")
+    wh.backfill(lake, FIRST, FIRST + dt.timedelta(days=1))
+    day = read_lake(spark, lake).where("month = 1 and arrival_day = 1").limit(3).checkpoint()
+    write_lake(day.withColumn("port_code", F.lit("unknown")), lake)
+    wh.load_day(lake, FIRST)
+    assert wh.table("fact_immigration").where("arrdate = 20454").isEmpty()
+    assert not wh.table("fact_immigration").where("arrdate = 20455").isEmpty()
+
+
 def test_empty_day_fails_before_writing(spark, setup):
     _, lake, fresh = setup
     wh = fresh("wh")
@@ -131,7 +159,7 @@ def test_staged_rows_are_facts_plus_rejects(spark, small):
         keyed = df.withColumn("day_key", F.coalesce("arrival_day", F.lit(-1)))
         return keyed.groupBy(*keys).count().withColumnRenamed("count", name)
 
-    staged = per_partition(fl.staged, "staged")
+    staged = per_partition(fl.lake, "staged")
     rejects = per_partition(fl.rejects, "rejects")
     facts = per_partition(
         fl.batch.join(fl.dim_countries.select("country_code"), "country_code").join(
