@@ -224,7 +224,9 @@ def read_packages(packages: DataFrame, package: str = "package") -> DataFrame:
     text = ("id", "url", "record_type", "payload", "payload_bytes", "payload_digest", "refers_to")
     kind = pa.schema([(n, {"payload": pa.binary(), "payload_bytes": pa.int64()}.get(n, pa.string())) for n in text])
     ranges = packages.select(package).repartition(package).mapInArrow(locate, "package string, start long, lengths array<long>")
-    return ranges.repartition("package", "start").mapInArrow(fetch, RECORD)
+    # Ranges are tiny rows for much work: a fixed number of partitions keeps Spark from merging them.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "package", "start").mapInArrow(fetch, RECORD)
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,4 +167,5 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without any text of the benchmark."""
-    return find_benchmark_text(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    clean = find_benchmark_text(tx.pack(docs), benchmark).where("n_hit = 0")
+    return clean.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

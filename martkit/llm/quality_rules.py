@@ -154,7 +154,8 @@ def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_clean(docs: DataFrame) -> DataFrame:
     """Documents that pass, without their failed lines; ``n_chars`` follows the text."""
-    rated = judge_lines(docs).where("kept").withColumn("text", F.col("cleaned_text"))
+    rated = judge_lines(tx.pack(docs), carry=["row"]).where("kept")
+    of = {"text": F.col("cleaned_text")}
     if "n_chars" in docs.columns:
-        rated = rated.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rated.select(*docs.columns)
+        of["n_chars"] = F.length("cleaned_text").cast(docs.schema["n_chars"].dataType)
+    return rated.select(*(of.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 2 << 20
@@ -147,6 +148,11 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
+def pack(df: DataFrame, text: str = "text") -> DataFrame:
+    """The text beside all other columns as one, ``row``, so that new columns can't replace any of them."""
+    return df.select(F.struct(*(F.col(c) for c in df.columns if c != text)).alias("row"), F.col(text).alias("text"))
+
+
 def text_columns(
     df: DataFrame,
     new: list[StructField],
