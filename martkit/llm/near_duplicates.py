@@ -6,10 +6,12 @@ words.  Documents with equal sets form a class, and classes are compared:
 - Each of ``TREES`` independent trees sends a class down a path of minwise tokens, the smallest shingles
   under random orders.  Two sets with similarity s take the same branch with probability s at each step.
 - Classes meet from the second branching on.  Those of a small node are all compared.  A large node is sorted
-  by the next tokens of its paths, so that its children lie together; each class meets its ``NEIGHBOURS`` nearest and the node's
-  smallest class.  Sorted nodes stream through a task, which holds a few rows of them at a time.
-- Candidates are confirmed on whole shingle sets, a few for each class at a time.  Those whose classes are connected by then
-  are skipped, so a large group of near copies costs a few comparisons a member, not one for every pair.
+  by the next tokens of its paths, so that its children lie together; each class meets its ``NEIGHBOURS`` nearest and the
+  node's first class.  Sorted nodes stream through tasks, which hold a few rows of them at a time; a very large node is dealt over several.
+- Each class has a sketch, the parities of its shingles' counts in ``8 * SKETCH_BYTES`` bins.  Where two sketches differ, the sets do,
+  so pairs with too many differences are left out without losing a link.
+- The other pairs are confirmed on whole shingle sets: first one for each class, twice, then all whose classes aren't connected yet.
+  A large group of near copies thus costs a few comparisons a member, not one for every pair.
 
 Two sets at similarity 0.75 meet in the second branching of some tree with probability
 1 - (1 - 0.75^2)^16, or 0.999998.  Texts without words, null ones included, are linked with nothing.
@@ -17,13 +19,13 @@ Two sets at similarity 0.75 meet in the second branching of some tree with proba
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from martkit.llm import text as tx
 from martkit.llm.components import components
@@ -33,9 +35,10 @@ SHINGLE = 5
 PERCENT = 75
 TREES = 16
 STEPS = 4
-NEIGHBOURS = 12
-#: Candidates of a class are tried in turns; later turns begin with these.
-TRIES = (2, 6, 26)
+NEIGHBOURS = 512
+#: In turns before, one of so many neighbours is tried for each class, to connect most of a group with few comparisons.
+FIRST_NEIGHBOURS = (4, 16)
+SKETCH_BYTES = 128
 
 _ORDERS = np.random.default_rng(20).integers(1, 1 << 63, TREES * STEPS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -61,10 +64,19 @@ def shingles(texts: tx.Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarr
     return np.searchsorted(document[new], np.arange(len(count) + 1)), value[new]
 
 
+def sketches(first: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """A row of bits for each set: whether it has an odd number of shingles in each bin."""
+    bits = np.zeros((len(first) - 1) * SKETCH_BYTES // 8, np.uint64)
+    bin_ = tx.mix(value) % np.uint64(8 * SKETCH_BYTES)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    np.bitwise_xor.at(bits, row * (SKETCH_BYTES // 8) + (bin_ >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bin_ & np.uint64(63)))
+    return bits.reshape(-1, SKETCH_BYTES // 8)
+
+
 def _signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """(doc_id, digest, n_shingles, set_key, paths); a path is a node and the tokens below it."""
+    """(doc_id, digest, n_shingles, set_key, sketch, paths); a path is a node and the tokens below it."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
-    new = [StructField("n_shingles", LongType()), StructField("set_key", LongType()), StructField("paths", ArrayType(LongType()))]
+    new = [StructField("n_shingles", LongType()), StructField("set_key", LongType()), StructField("sketch", BinaryType()), StructField("paths", ArrayType(LongType()))]
 
     def compute(_: pa.RecordBatch, texts: tx.Texts) -> list:
         first, value = shingles(texts, size)
@@ -80,35 +92,40 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame
                 paths[:, 2 * t] = tx.mix(tx.mix(steps[0] + np.uint64(t)) + steps[1])
                 paths[:, 2 * t + 1] = (steps[2] & np.uint64(0xFFFFFFFF00000000)) | (tx.mix(steps[3]) >> np.uint64(32))
         at = np.concatenate([[0], np.cumsum((count > 0) * 2 * TREES)]).astype(np.int32)
-        return [count.astype(np.int64), key.view(np.int64), pa.ListArray.from_arrays(pa.array(at), pa.array(paths.ravel().view(np.int64)))]
+        ends = pa.py_buffer(np.arange(len(count) + 1, dtype=np.int32) * np.int32(SKETCH_BYTES))
+        sketch = pa.BinaryArray.from_buffers(pa.binary(), len(count), [None, ends, pa.py_buffer(sketches(first, value))])
+        return [count.astype(np.int64), key.view(np.int64), sketch, pa.ListArray.from_arrays(pa.array(at), pa.array(paths.ravel().view(np.int64)))]
 
     return tx.text_columns(rows, new, compute, carry=["doc_id", "digest"])
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from classes sorted by node and path."""
-    node, item = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    low = None
-    for batch in batches:
-        held = len(node)
-        node = np.concatenate([node, batch.column("node").to_numpy()])
-        item = np.concatenate([item, batch.column("set_key").to_numpy()])
-        pairs = []
-        for step in range(1, min(NEIGHBOURS, len(node) - 1) + 1):
-            same = np.flatnonzero(node[step:] == node[:-step])
-            same = same[same + step >= held]
-            pairs.append((item[same], item[same + step]))
-        begins = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-        least = np.minimum.reduceat(item, begins)
-        if low and low[0] == node[0]:
-            pairs.append((np.array([low[1]]), least[:1]))
-            least[0] = min(least[0], low[1])
-        pairs.append((np.repeat(least, np.diff(np.append(begins, len(node)))), item))
-        low = node[-1], least[-1]
-        a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
-        found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-        node, item = node[-NEIGHBOURS:], item[-NEIGHBOURS:]
+def _meet(near: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of unconnected classes that may be similar enough, from classes sorted by node and path."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, SKETCH_BYTES // 8), np.uint64)]
+        for batch in batches:
+            held = len(rows[0])
+            new = [batch.column(c).to_numpy() for c in ("node", "set_key", "root", "n_shingles")]
+            new.append(tx.text_of(batch.column("sketch")).data.view(np.uint64).reshape(-1, SKETCH_BYTES // 8))
+            rows = [np.concatenate(x) for x in zip(rows, new, strict=True)]
+            node, item, root, size, sketch = rows
+            begins = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            head = np.repeat(begins, np.diff(np.append(begins, len(node))))
+            at = np.arange(len(node))
+            for one, other in [(head[held:], at[held:]), *((at[max(held, n) - n : len(at) - n], at[max(held, n) :]) for n in range(1, min(near, len(at)) + 1))]:
+                apart = (node[one] == node[other]) & (root[one] != root[other])
+                one, other = one[apart], other[apart]
+                differ = np.bitwise_count(sketch[one] ^ sketch[other]).sum(1, dtype=np.int64)
+                differ = np.maximum(differ, np.abs(size[one] - size[other]))
+                close = (100 + percent) * differ <= (100 - percent) * (size[one] + size[other])
+                a, b = item[one[close]], item[other[close]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            stay = np.union1d(head[-1:], at[-near:])
+            rows = [x[stay] for x in rows]
+
+    return run
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,34 +164,37 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     signed = _stored(_signatures(docs, doc_id, text, shingle), "signatures")
     filled = signed.where("n_shingles > 0")
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "digest")).alias("example"), F.any_value("paths").alias("paths"))
+    classes = filled.groupBy("set_key").agg(
+        F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "digest")).alias("example"), *(F.any_value(c).alias(c) for c in ("n_shingles", "sketch", "paths"))
+    )
     steps = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(F.col("paths")[2 * t].alias("node"), F.col("paths")[2 * t + 1].alias("below")))
-    nodes = classes.select("set_key", F.inline(steps)).repartition("node").sortWithinPartitions("node", "below", "set_key")
-    met = nodes.select("node", "set_key").mapInArrow(_meet, "a long, b long").distinct()
-    pairs = _stored(met.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy("a"))), "candidates")
+    nodes = classes.select("set_key", F.inline(steps))
+    shared = nodes.groupBy("node").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
+    places = nodes.join(shared, "node", "left_semi").groupBy("set_key").agg(F.collect_list(F.struct("node", "below")).alias("places"))
+    meeting = _stored(classes.select("set_key", "example", "n_shingles", "sketch").join(places, "set_key"), "meeting-classes")
 
-    asked = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    wanted = classes.select("set_key", "example.*").join(asked, "set_key").alias("w")
+    wanted = meeting.select("set_key", "example.*").alias("w")
     own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text")).alias("d")
     same = (F.col("d.digest") == F.col("w.digest")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
     texts = _stored(own.join(wanted, same).select("w.set_key", "d.text").dropDuplicates(["set_key"]), "candidate-texts")
 
-    roots = None
-    for least, most in zip((1, *TRIES), (*TRIES, None), strict=True):
-        turn = pairs.where(F.col("rank") >= least) if most is None else pairs.where(F.col("rank").between(least, most - 1))
-        if roots is None:
-            links = _confirm(turn, texts, shingle, percent)
-        else:
-            for end in ("a", "b"):
-                root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-                turn = turn.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-            links = _confirm(turn.where("root_a != root_b"), texts, shingle, percent).union(roots)
-        roots = components(_stored(links, "links"))
+    def candidates(roots: DataFrame, near: int) -> DataFrame:
+        rooted = meeting.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        placed = rooted.select("set_key", "root", "n_shingles", "sketch", F.inline("places"))
+        order = "node", "below", "set_key"
+        return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meet(near, percent), "a long, b long")
+
+    roots = meeting.select(F.col("set_key").alias("node"), F.col("set_key").alias("root")).limit(0)
+    for near in FIRST_NEIGHBOURS:
+        one_each = candidates(roots, near).groupBy("b").agg(F.min("a").alias("a"))
+        roots = components(_stored(_confirm(one_each, texts, shingle, percent).union(roots), "links"))
+    others = candidates(roots, NEIGHBOURS).distinct()
+    roots = components(_stored(_confirm(others, texts, shingle, percent).union(roots), "links"))
 
     rooted = classes.select("set_key", "first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("set_key", "component_id")
     ids = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    found = signed.drop("paths").join(named, "set_key", "left").withColumn("component_id", ids)
+    found = signed.drop("paths", "sketch").join(named, "set_key", "left").withColumn("component_id", ids)
     return found.select("doc_id", "digest", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 

@@ -121,6 +121,26 @@ def test_near_duplicates_match_all_pairs(docs, rows, distinct):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if root[i] == i)
 
 
+def test_sketches_never_differ_more_than_the_sets():
+    import pyarrow as pa
+
+    texts = [prose(7, 300), prose(7, 280), prose(8, 300), "one two", "", prose(7, 150) + " " + prose(9, 150)]
+    first, value = near_duplicates.shingles(text_of(pa.array(texts)))
+    sketch = near_duplicates.sketches(first, value)
+    sets = [set(value[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert np.bitwise_count(sketch[i] ^ sketch[j]).sum() <= len(a ^ b)
+
+
+def test_large_groups_of_near_copies_are_connected(spark):
+    base = prose(70, 120).split()
+    texts = [" ".join(base[:i % 110] + [f"changed{i}"] + base[i % 110 + 1 :]) for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(docs)
+    assert {r.component_id for r in found.select("component_id").distinct().collect()} == {0}
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, " ".join(words_of(prose(2, 9000))[4000:4030]).upper()), (2, "One, two!"), (3, None), (4, ""), (None, prose(104, 56))]
     found = decontaminate.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
