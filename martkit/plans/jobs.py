@@ -33,6 +33,7 @@ from martkit.plans.lake import (
 )
 from martkit.plans.temperatures import city_temperature_ties, write_city_snapshot, write_country_snapshot
 from martkit.plans.warehouse import Warehouse, reconcile
+from martkit.schema import LAKE
 from martkit.session import ensure_checkpoint_dir, scratch_path
 from martkit.sources.sas import read_sas_contents
 from martkit.sources.tables import Inputs
@@ -496,16 +497,22 @@ def stream_daily_port_counts(spark: SparkSession, folder: str, source: str | Non
     return streams.read_port_counts(spark, out)
 
 
-def stream_new_ports_dimension(spark: SparkSession, folder: str, lake_source: str | None = None) -> DataFrame:
-    """Stream lake rows into a fresh port dimension; returns the dimension."""
+def stream_new_ports_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lake into a fresh port dimension as its months are delivered; returns the dimension.
+
+    Each month is added to the lake in turn, and the stream, restarted from its saved progress, takes the new
+    files. Ports are thus numbered by first-seen day, although a stream orders files by their age only.
+    """
     inputs = Inputs(spark, folder)
-    if lake_source is None:
-        lake_source = scratch_path(spark, "lake")
-        write_lake(clean_arrivals(inputs.arrival_records), lake_source)
-    dim_path, ck = scratch_path(spark, "stream-ports"), scratch_path(spark, "stream-ports-ck")
+    raw = inputs.arrival_records
+    lake_path, dim_path, ck = (scratch_path(spark, n) for n in ("lake", "stream-ports", "stream-ports-ck"))
     streams.initialize_port_dimension(spark, dim_path)
-    fl = full_load(spark, folder)
-    lake_stream = spark.readStream.schema(read_lake(spark, lake_source).schema).parquet(lake_source)
-    query = streams.stream_new_ports(lake_stream, inputs.port_codes, fl.city_latest, dim_path, ck)
-    query.awaitTermination()
+    city_latest = full_load(spark, folder).city_latest
+    months = clean_arrivals(raw).where("year is not null and month is not null").select("year", "month").distinct()
+    for year, month in sorted(tuple(m) for m in months.collect()):
+        # Comparisons of the raw columns reach the Parquet scan.
+        of_month = (F.col("i94yr") >= year) & (F.col("i94yr") < year + 1) & (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1)
+        write_lake(clean_arrivals(raw.where(of_month)), lake_path, mode="append")
+        lake_stream = spark.readStream.schema(LAKE).parquet(lake_path)
+        streams.stream_new_ports(lake_stream, inputs.port_codes, city_latest, dim_path, ck).awaitTermination()
     return streams.read_port_dimension(spark, dim_path)

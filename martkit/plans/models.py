@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions import day_of_week, day_to_date
+from martkit.functions import day_to_date
 from martkit.operators.relational import bounded_broadcast
+from martkit.session import ensure_checkpoint_dir
 
 # Feature groups of the missing-departure model; each contributes its smoothed log-odds.
 NO_DEPARTURE_FEATURES = (
@@ -21,7 +22,6 @@ NO_DEPARTURE_FEATURES = (
     ("country_id",),
     ("gender",),
     ("_age_band",),
-    ("_month",),
 )
 # Strength of the prior when smoothing a group's rate towards the overall rate.
 PRIOR_WEIGHT = 20.0
@@ -32,29 +32,34 @@ def _logit(p: F.Column) -> F.Column:
 
 
 def _features(facts: DataFrame) -> DataFrame:
-    d = day_to_date("arrdate")
-    return facts.withColumn("_age_band", F.floor(F.col("age") / 10)).withColumn("_month", F.month(d)).withColumn(
-        "_dow", day_of_week(d)
-    )
+    return facts.withColumn("_age_band", F.floor(F.col("age") / 10))
 
 
 def no_departure_scores(train: DataFrame, score: DataFrame, id_col: str = "immigration_id") -> DataFrame:
     """Score rows of ``score`` with their chance of having no recorded departure.
 
     The model is naive Bayes in log-odds form: the overall rate plus, per feature group, the
-    group's smoothed log-odds minus the overall log-odds. Rates come from ``train``.
+    group's smoothed log-odds minus the overall log-odds. Rates come from ``train``, all of them
+    from one pass. A missing value is a value like any other; one never seen in ``train`` adds nothing.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     train = _features(train).withColumn("_label", F.col("depdate").isNull().cast("double"))
     score = _features(score)
-    overall = train.agg(F.avg("_label").alias("_p")).first()["_p"] or 0.0
-    overall = min(max(overall, 1e-6), 1 - 1e-6)
-    base = F.lit(overall)
+    names = [c for group in NO_DEPARTURE_FEATURES for c in group]
+    absent = [F.grouping(group[0]).alias(f"_absent{i}") for i, group in enumerate(NO_DEPARTURE_FEATURES)]
+    counts = train.groupingSets([[F.col(c) for c in group] for group in NO_DEPARTURE_FEATURES], *names).agg(
+        F.sum("_label").alias("_pos"), F.count(F.lit(1)).alias("_n"), *absent
+    ).checkpoint()
+    overall = counts.where("_absent0 = 0").agg((F.sum("_pos") / F.sum("_n")).alias("_p")).first()["_p"] or 0.0
+    base = F.lit(min(max(overall, 1e-6), 1 - 1e-6))
     logit = _logit(base)
+    smoothed = (F.col("_pos") + base * PRIOR_WEIGHT) / (F.col("_n") + PRIOR_WEIGHT)
     for i, group in enumerate(NO_DEPARTURE_FEATURES):
-        rates = train.groupBy(*group).agg(F.sum("_label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
-        smoothed = (F.col("_pos") + base * PRIOR_WEIGHT) / (F.col("_n") + PRIOR_WEIGHT)
-        rates = rates.select(*group, (_logit(smoothed) - _logit(base)).alias(f"_w{i}"))
-        score = score.join(bounded_broadcast(rates), list(group), "left")
+        rates = counts.where(F.col(f"_absent{i}") == 0).select(
+            *[F.col(c).alias(f"_rate_{c}") for c in group], (_logit(smoothed) - _logit(base)).alias(f"_w{i}")
+        )
+        same = [F.col(c).eqNullSafe(F.col(f"_rate_{c}")) for c in group]
+        score = score.join(bounded_broadcast(rates), same, "left")
         logit = logit + F.coalesce(F.col(f"_w{i}"), F.lit(0.0))
     return score.select(id_col, (F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).alias("p_no_departure"))
 
@@ -99,20 +104,3 @@ def daily_arrivals_forecast(facts: DataFrame, dim_ports: DataFrame, horizon: int
         day_to_date("_d").alias("forecast_date"),
         F.coalesce("predicted_arrivals", F.lit(0.0)).alias("predicted_arrivals"),
     )
-
-
-def roc_auc(scored: DataFrame, score_col: str, label_col: str) -> float:
-    """Area under the ROC curve with ties counting half, computed from grouped counts."""
-    per = scored.groupBy(score_col).agg(
-        F.sum(F.col(label_col).cast("long")).alias("pos"), F.sum((~F.col(label_col)).cast("long")).alias("neg")
-    )
-    w = Window.orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    agg = per.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("num"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("n"),
-    ).first()
-    if not agg["p"] or not agg["n"]:
-        return float("nan")
-    return float(agg["num"]) / (agg["p"] * agg["n"])

@@ -26,16 +26,17 @@ def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
-def stream_to_lake(raw_stream: DataFrame, lake_path: str, checkpoint: str) -> StreamingQuery:
+def stream_to_lake(raw_stream: DataFrame, lake_path: str, checkpoint: str, files_per_day: int = 8) -> StreamingQuery:
     """Clean streamed raw records and append them to the lake, partitioned by day.
 
     The Parquet file sink records committed batches in the lake's metadata log, so each input
     row is written exactly once even across restarts; readers of the lake see only committed
-    files. Rows of any arrival date are written, however late.
+    files. Rows of any arrival date are written, however late. A batch's rows of one day go to at
+    most ``files_per_day`` tasks, so a large batch doesn't leave a file per input task and day.
     """
-    lake_rows = clean_arrivals(raw_stream).select(*LAKE.fieldNames())
+    lake_rows = clean_arrivals(raw_stream).select(*LAKE.fieldNames(), (F.spark_partition_id() % files_per_day).alias("_spread"))
     return (
-        lake_rows.writeStream.format("parquet")
+        lake_rows.repartition(*LAKE_PARTITIONS, "_spread").drop("_spread").writeStream.format("parquet")
         .option("path", lake_path)
         .option("checkpointLocation", checkpoint)
         .partitionBy(*LAKE_PARTITIONS)
@@ -55,26 +56,32 @@ _COUNTS = T.StructType(
         T.StructField("arrival_date", T.DateType()),
         T.StructField("port_code", T.StringType()),
         T.StructField("arrivals", T.LongType()),
+        T.StructField("era", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def stream_daily_port_counts(raw_stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def stream_daily_port_counts(raw_stream: DataFrame, output: str, checkpoint: str, batches_per_era: int = 100) -> StreamingQuery:
     """Keep running arrival counts per arrival date and port from streamed records.
 
     No watermark: a record is counted however late it comes. The state holds one count per
     (date, port), a set bounded by the calendar and the port list. Each micro-batch writes the
     counts it changed under its batch ID (a replayed batch rewrites the same folder); the
-    current count of a key is the one from its latest batch.
+    current count of a key is the one from its latest batch. Every ``batches_per_era`` batches, all
+    counts so far are written once more, and readers need no folders from before that.
+    Keep ``batches_per_era`` when restarting from a checkpoint.
     """
+    spark = raw_stream.sparkSession
     lake_rows = clean_arrivals(raw_stream).where(F.col("arrival_date").isNotNull())
     counts = lake_rows.groupBy("arrival_date", "port_code").agg(F.count(F.lit(1)).alias("arrivals"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}"
-        )
+        era, place = divmod(batch_id, batches_per_era)
+        if era and not place:
+            before = read_port_counts(spark, output, before_era=era)
+            before.write.mode("overwrite").parquet(f"{output}/era={era}/batch_id={batch_id - 1}")
+        batch.write.mode("overwrite").parquet(f"{output}/era={era}/batch_id={batch_id}")
 
     return (
         counts.writeStream.outputMode("update")
@@ -85,13 +92,15 @@ def stream_daily_port_counts(raw_stream: DataFrame, output: str, checkpoint: str
     )
 
 
-def read_port_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_port_counts(spark: SparkSession, output: str, before_era: int | None = None) -> DataFrame:
     """The current counts: for every key, the value from the latest batch that changed it."""
     updates = spark.read.schema(_COUNTS).option("basePath", output).parquet(output)
-    latest = updates.groupBy("arrival_date", "port_code").agg(
+    if before_era is not None:
+        updates = updates.where(F.col("era") < before_era)
+    newest = updates.agg(F.max("era")).first()[0]
+    return updates.where(F.col("era") == F.lit(newest)).groupBy("arrival_date", "port_code").agg(
         F.max_by("arrivals", "batch_id").alias("arrivals")
     )
-    return latest
 
 
 _DIM_WITH_BATCH = T.StructType(DIM_PORTS.fields + [T.StructField("batch_id", T.LongType())])

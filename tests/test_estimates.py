@@ -62,6 +62,18 @@ def test_classifier_auc_on_later_months(spark):
     folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/sf0.01"
     facts = FullLoad(Inputs(spark, folder)).fact_immigration()
     scored = models.no_departure_classifier(facts)
-    labelled = scored.join(facts.select("immigration_id", F.col("depdate").isNull().alias("label")), "immigration_id")
-    assert labelled.count() == scored.count() > 0
-    assert models.roc_auc(labelled, "p_no_departure", "label") >= 0.65
+    labels = facts.select("immigration_id", F.col("depdate").isNull().alias("label"))
+    labelled = scored.join(labels, "immigration_id").toPandas()
+    assert len(labelled) == scored.count() > 0
+    # Area under the ROC curve from ranks; ties count half.
+    ranks, positive = labelled["p_no_departure"].rank(), labelled["label"]
+    n = positive.sum()
+    assert (ranks[positive].sum() - n * (n + 1) / 2) / (n * (len(ranks) - n)) >= 0.65
+
+
+def test_missing_values_carry_weight(spark):
+    facts = "immigration_id long, travel_mode string, visa_category string, visa_type string, port_id long, country_id long, gender string, age int, depdate double"
+    rows = [(i, "Air", "Student", None, 1, 1, None if i % 2 else "F", None, None if i % 2 else 20500.0) for i in range(200)]
+    df = spark.createDataFrame(rows, facts)
+    p = {r.immigration_id: r.p_no_departure for r in models.no_departure_scores(df, df).collect()}
+    assert p[1] > 0.8 and p[0] < 0.2

@@ -22,7 +22,7 @@ def test_forecast_is_weekday_mean_of_last_four_weeks(spark, small):
     assert {r["port_code"] for r in forecast} == active
     assert len(forecast) == 14 * len(active)
     epoch = dt.date(1960, 1, 1)
-    for r in forecast[:200]:
+    for r in forecast:
         target = (r["forecast_date"] - epoch).days
         assert last < target <= last + 14
         same_weekday = [d for d in range(last - 27, last + 1) if (d - target) % 7 == 0]

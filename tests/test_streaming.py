@@ -40,9 +40,9 @@ def test_port_counts_stream_counts_late_records(spark, small, scratch):
     src, out, ck = f"{scratch}/raw", f"{scratch}/counts", f"{scratch}/ck"
     # Later months first: records of earlier dates arrive late and must still count.
     _write_months(raw, src, [12, 6, 1], "i94mon")
-    streams.stream_daily_port_counts(streams.read_raw_stream(spark, src, 1), out, ck).awaitTermination()
+    streams.stream_daily_port_counts(streams.read_raw_stream(spark, src, 1), out, ck, batches_per_era=4).awaitTermination()
     _write_months(raw, src, [m for m in range(1, 13) if m not in (12, 6, 1)], "i94mon")
-    streams.stream_daily_port_counts(streams.read_raw_stream(spark, src, 1), out, ck).awaitTermination()
+    streams.stream_daily_port_counts(streams.read_raw_stream(spark, src, 1), out, ck, batches_per_era=4).awaitTermination()
     got = streams.read_port_counts(spark, out)
     want = clean_arrivals(raw).where(F.col("arrival_date").isNotNull()).groupBy("arrival_date", "port_code").count()
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
