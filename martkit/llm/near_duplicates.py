@@ -192,7 +192,9 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     roots = components(_stored(_confirm(others, texts, shingle, percent).union(roots), "links"))
 
     rooted = classes.select("set_key", "first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("set_key", "component_id")
+    # Read from a table, the ids leave the join free to split a component that holds very many classes.
+    names = _stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "component-ids")
+    named = rooted.join(names, "root").select("set_key", "component_id")
     ids = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     found = signed.drop("paths", "sketch").join(named, "set_key", "left").withColumn("component_id", ids)
     return found.select("doc_id", "digest", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
