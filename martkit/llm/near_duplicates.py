@@ -5,12 +5,14 @@ words.  Documents with equal sets form a class, and classes are compared:
 
 - Each of ``TREES`` independent trees sends a class down a path of minwise tokens, the smallest shingles
   under random orders.  Two sets with similarity s take the same branch with probability s at each step.
-- Classes meet from the second branching on.  Those of a small node are all compared.  A large node is sorted
-  by the next tokens of its paths, so that its children lie together; each class meets its ``NEIGHBOURS`` nearest and the
-  node's first class.  Sorted nodes stream through tasks, which hold a few rows of them at a time; a very large node is dealt over several.
+- Classes meet from the second branching on.  In two turns, each class meets its nearest neighbours in nodes sorted by the next
+  tokens of their paths, and the node's first class.  This connects most of a group with few comparisons.
+- Then all classes of a node that aren't connected yet are compared, if it has at most ``SMALL_NODE`` of them.  Those of larger nodes, such as
+  pages under one long notice, are joined by an exact prefix filter: sets that are similar enough share one of their rarest shingles,
+  with enough shingles after it in both.  A shingle that very many sets have there is dealt in blocks over many tasks.
 - Each class has a sketch, the parities of its shingles' counts in ``8 * SKETCH_BYTES`` bins.  Where two sketches differ, the sets do,
   so pairs with too many differences are left out without losing a link.
-- The other pairs are confirmed on whole shingle sets: first one for each class, twice, then all whose classes aren't connected yet.
+- The other pairs are confirmed on whole shingle sets: one for each class in the first turns, then all.
   A large group of near copies thus costs a few comparisons a member, not one for every pair.
 
 Two sets at similarity 0.75 meet in the second branching of some tree with probability
@@ -23,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -35,9 +37,10 @@ SHINGLE = 5
 PERCENT = 75
 TREES = 16
 STEPS = 4
-NEIGHBOURS = 512
-#: In turns before, one of so many neighbours is tried for each class, to connect most of a group with few comparisons.
+#: In the first turns, one of so many neighbours is tried for each class, to connect most of a group with few comparisons.
 FIRST_NEIGHBOURS = (4, 16)
+#: Nodes of so many classes are compared whole; a shingle's sets are compared in blocks of this size.
+SMALL_NODE = 512
 SKETCH_BYTES = 128
 
 _ORDERS = np.random.default_rng(20).integers(1, 1 << 63, TREES * STEPS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,22 +102,30 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame
     return tx.text_columns(rows, new, compute, carry=["doc_id", "digest"])
 
 
-def _meet(near: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of unconnected classes that may be similar enough, from classes sorted by node and path."""
+def _meet(percent: int, near: int | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of unconnected classes that may be similar enough, from classes sorted by node.
+
+    Each class meets the ``near`` ones before it and the node's first; without ``near``, all of its node.
+    ``rest`` bounds how many shingles a class can share with others of the node.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, SKETCH_BYTES // 8), np.uint64)]
+        rows = [np.zeros(0, np.int64)] * 5 + [np.zeros((0, SKETCH_BYTES // 8), np.uint64)]
         for batch in batches:
             held = len(rows[0])
-            new = [batch.column(c).to_numpy() for c in ("node", "set_key", "root", "n_shingles")]
+            new = [batch.column(c).to_numpy() for c in ("node", "set_key", "root", "n_shingles", "rest")]
             new.append(tx.text_of(batch.column("sketch")).data.view(np.uint64).reshape(-1, SKETCH_BYTES // 8))
             rows = [np.concatenate(x) for x in zip(rows, new, strict=True)]
-            node, item, root, size, sketch = rows
+            node, item, root, size, rest, sketch = rows
             begins = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
             head = np.repeat(begins, np.diff(np.append(begins, len(node))))
             at = np.arange(len(node))
-            for one, other in [(head[held:], at[held:]), *((at[max(held, n) - n : len(at) - n], at[max(held, n) :]) for n in range(1, min(near, len(at)) + 1))]:
-                apart = (node[one] == node[other]) & (root[one] != root[other])
+            later, back = at[held:], 0
+            while len(later) and (near is None or back <= near):
+                one, other = later - back if back else head[later], later
+                back += 1
+                later = later[later - head[later] >= back]
+                apart = (root[one] != root[other]) & ((100 + percent) * np.minimum(rest[one], rest[other]) >= percent * (size[one] + size[other]))
                 one, other = one[apart], other[apart]
                 differ = np.bitwise_count(sketch[one] ^ sketch[other]).sum(1, dtype=np.int64)
                 differ = np.maximum(differ, np.abs(size[one] - size[other]))
@@ -122,7 +133,7 @@ def _meet(near: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 a, b = item[one[close]], item[other[close]]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            stay = np.union1d(head[-1:], at[-near:])
+            stay = at[head[-1] :] if near is None else np.union1d(head[-1:], at[-near:])
             rows = [x[stay] for x in rows]
 
     return run
@@ -150,6 +161,50 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(shingle, set_key, n_shingles, rest): each set's rarest shingles, by which it meets every set that is similar enough.
+
+    Shingles are ordered from rare to common.  ``rest`` counts those of the set from this one on, without any that only it has.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, own in tx.slices(batch, "text"):
+                first, value = shingles(own, size)
+                count = np.diff(first)
+                columns = [value.view(np.int64), np.repeat(part.column("set_key").to_numpy(), count), np.repeat(count, count)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "set_key", "n_shingles"])
+
+    every = texts.select("set_key", "text").mapInArrow(run, "shingle long, set_key long, n_shingles long")
+    # Read from a table, the counts leave the join free to split a very common shingle.
+    shared = _stored(every.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-shingles")
+    common_first = Window.partitionBy("set_key").orderBy(F.desc("sets"), F.desc("shingle"))
+    ranked = every.join(shared, "shingle").withColumn("rest", F.row_number().over(common_first).cast("long"))
+    return ranked.where(F.col("rest") * 100 >= F.col("n_shingles") * percent).drop("sets")
+
+
+def _blocks(rare: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """(node, set_key, rest): blocks in which all unconnected sets meet that are similar enough and share a rare shingle."""
+    rare = _stored(_with_roots(rare, roots), "rare-shingles")
+
+    def enough(other: F.Column) -> F.Column:
+        return F.col("rest") * (100 + percent) >= (F.col("n_shingles") + other) * percent
+
+    # The smaller set of a pair has enough shingles left for another of its own size.
+    smallest = F.min(F.when(enough(F.col("n_shingles")), F.col("n_shingles")))
+    lists = rare.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("root").alias("low"), F.max("root").alias("high"), smallest.alias("smallest"))
+    lists = _stored(lists.where("low < high and smallest is not null").select("shingle", "sets", "smallest"), "shingle-lists")
+    met = rare.join(lists, "shingle").where(enough(F.col("smallest"))).withColumn("last", F.floor((F.col("sets") - 1) / SMALL_NODE))
+    own = F.pmod(F.xxhash64("set_key"), F.col("last") + 1)
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("last")), lambda k: F.xxhash64("shingle", F.least(own, k), F.greatest(own, k)))
+    return met.select(F.explode(cells).alias("node"), "set_key", "rest")
+
+
+def _with_roots(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each class's root, its own key if it isn't linked."""
+    return classes.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -179,19 +234,30 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     texts = _stored(own.join(wanted, same).select("w.set_key", "d.text").dropDuplicates(["set_key"]), "candidate-texts")
 
     def candidates(roots: DataFrame, near: int) -> DataFrame:
-        rooted = meeting.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-        placed = rooted.select("set_key", "root", "n_shingles", "sketch", F.inline("places"))
+        placed = _with_roots(meeting, roots).select("set_key", "root", "n_shingles", F.col("n_shingles").alias("rest"), "sketch", F.inline("places"))
         order = "node", "below", "set_key"
-        return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meet(near, percent), "a long, b long")
+        return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meet(percent, near), "a long, b long")
+
+    def all_candidates(roots: DataFrame) -> DataFrame:
+        rooted = _with_roots(meeting, roots)
+        placed = rooted.select("set_key", "root", F.col("n_shingles").alias("rest"), F.inline("places"))
+        sizes = placed.groupBy("node").agg(F.count("*").alias("classes"), F.min("root").alias("low"), F.max("root").alias("high"))
+        mixed = _stored(sizes.where("low < high").select("node", "classes"), "mixed-nodes")
+        open_ = _stored(placed.join(mixed, "node").select("node", "set_key", "rest", "classes"), "open-places")
+        crowded = open_.where(F.col("classes") > SMALL_NODE).select("set_key").distinct()
+        met = open_.where(F.col("classes") <= SMALL_NODE).select("node", "set_key", "rest")
+        met = met.unionByName(_blocks(_rare_shingles(texts.join(crowded, "set_key"), shingle, percent), roots, percent))
+        whole = met.join(rooted.select("set_key", "root", "n_shingles", "sketch"), "set_key")
+        return whole.repartition("node").sortWithinPartitions("node", "set_key").mapInArrow(_meet(percent), "a long, b long")
 
     roots = meeting.select(F.col("set_key").alias("node"), F.col("set_key").alias("root")).limit(0)
     for near in FIRST_NEIGHBOURS:
         one_each = candidates(roots, near).groupBy("b").agg(F.min("a").alias("a"))
         roots = components(_stored(_confirm(one_each, texts, shingle, percent).union(roots), "links"))
-    others = candidates(roots, NEIGHBOURS).distinct()
+    others = all_candidates(roots).distinct()
     roots = components(_stored(_confirm(others, texts, shingle, percent).union(roots), "links"))
 
-    rooted = classes.select("set_key", "first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    rooted = _with_roots(classes.select("set_key", "first"), roots)
     # Read from a table, the ids leave the join free to split a component that holds very many classes.
     names = _stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "component-ids")
     named = rooted.join(names, "root").select("set_key", "component_id")

@@ -141,6 +141,15 @@ def test_large_groups_of_near_copies_are_connected(spark):
     assert {r.component_id for r in found.select("component_id").distinct().collect()} == {0}
 
 
+def test_near_copies_meet_under_one_long_notice(spark):
+    notice = prose(7, 164)
+    texts = [f"{notice} {prose(1000 + i, 40)}" for i in range(3000)]
+    # Another end leaves just over 0.75 of the union shared; pages without a copy share less than 0.7.
+    texts += [f"{t.rsplit(' ', 27)[0]} {prose(9000 + i, 27)}" for i, t in enumerate(texts[:1000])]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 3000 for i in range(4000)}
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, " ".join(words_of(prose(2, 9000))[4000:4030]).upper()), (2, "One, two!"), (3, None), (4, ""), (None, prose(104, 56))]
     found = decontaminate.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
