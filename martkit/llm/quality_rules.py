@@ -5,7 +5,7 @@ Each line with a word is judged on its own:
 - symbols: more than ``max_symbols`` characters of ``#*$%&|<>`` a word;
 - navigation: ``min_bars`` or more menu separators (``|``), or a long line of title words without
   punctuation;
-- shouting: most letters are capitals and the line has at least three words;
+- shouting: most letters, of any script, are capitals and the line has at least three words;
 - stutter: at least half of its words repeat the word before;
 - boilerplate: a licence or cookie notice, or a line that already stood in the document.
 
@@ -17,6 +17,7 @@ words and are rejected.  Every row is judged by itself, so repeated rows get equ
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,26 @@ def _lines(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.where(last, texts.offsets[document + 1], np.append(starts[1:], 0) - 1), document
 
 
+@cache
+def _letter_kinds() -> np.ndarray:
+    """For each code point, 1 for a capital, 2 for any other letter, and 0 for the rest."""
+    return np.array([(1 if c.isupper() else 2) if c.isalpha() else 0 for c in map(chr, range(0x110000))], np.uint8)
+
+
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes begin a capital, and which begin another letter."""
+    kinds = _letter_kinds()
+    kind = np.append(kinds[:128], np.zeros(128, np.uint8))[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    point = data[lead] & (0x7F >> size)
+    for n in range(1, 4):
+        following = data[np.minimum(lead + n, len(data) - 1)] & 0x3F
+        point = np.where(size > n, (point << 6) | following, point)
+    kind[lead] = kinds[np.minimum(point, len(kinds) - 1)]
+    return kind == 1, kind == 2
+
+
 def _measure(texts: tx.Texts, max_symbols: float, min_bars: int) -> tuple[dict[str, np.ndarray], tuple]:
     data, offsets = texts
     words = tx.find_words(texts)
@@ -89,12 +110,12 @@ def _measure(texts: tx.Texts, max_symbols: float, min_bars: int) -> tuple[dict[s
         np.cumsum(mask, out=total[1:])
         return total[ends] - total[starts]
 
-    upper, lower = count((data >= 65) & (data <= 90)), count((data >= 97) & (data <= 122))
+    capitals, others = map(count, _letters(data))
     stops = count(np.isin(data, list(b".,;:!?")) | (data == 0xE3))
     bad = count(symbol) > max_symbols * in_line
     bad |= count(data == 124) >= min_bars
     bad |= (in_line >= 8) & (stops == 0) & (count((data >= 65) & (data <= 90)) >= 0.8 * in_line)
-    bad |= (in_line >= 3) & (upper > lower)
+    bad |= (in_line >= 3) & (capitals > others)
     again = np.concatenate([[0, 0], np.cumsum(hashes[1:] == hashes[:-1])])
     bad |= (in_line >= 4) & (2 * (again[last[used]] - again[first[used] + 1]) >= in_line)
     bad |= repeated

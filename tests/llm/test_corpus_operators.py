@@ -181,6 +181,14 @@ def test_line_rules(docs, rows):
     assert clean.columns == docs.columns and clean.where("kept = 'k'").count() > 0
 
 
+def test_capitals_are_weighed_against_letters_of_all_scripts(spark):
+    calm = ["Компания IBM открыла новый центр", "Η εταιρεία IBM άνοιξε νέο κέντρο", "회사는 서울에서 새로운 연구소를 IBM 함께 열었다", "افتتحت شركة IBM مركزا جديدا في المدينة"]
+    loud = ["КУПИТЕ НОВЫЙ ДОМ СЕЙЧАС", "ΑΓΟΡΑΣΤΕ ΤΩΡΑ ΝΕΟ ΣΠΙΤΙ", "BUY A NEW HOUSE now"]
+    lines = spark.createDataFrame(list(enumerate(calm + loud)), "doc_id long, text string")
+    failed = {r.doc_id: r.n_failed_lines for r in quality_rules.judge_lines(lines).collect()}
+    assert failed == {i: int(i >= len(calm)) for i in range(len(calm + loud))}
+
+
 def test_mixture_meets_targets(spark, docs, rows):
     mixed = mixing.mix_sources(docs, mixing.cyclic_weights(docs)).collect()
     total = sum(len(words_of(r[1])) for r in rows)
