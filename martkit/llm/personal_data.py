@@ -9,7 +9,8 @@ validate what they find:
 - ``card``: 14 to 19 digits, single spaces or hyphens between them, with a valid Luhn sum;
 - ``phone``: a plus sign and 10 to 15 digits with usual separators;
 - ``address``: a URL that carries a user name (``scheme://user:word@host``), ``tel:`` and ``sip:`` addresses;
-- ``account``: the value after an identifier cue, if it has at least four digits.
+- ``account``: the whole value after an identifier cue, if it has at least four digits; capitals and digits may stand in
+  groups with single spaces between them.
 
 Within a kind, spans are leftmost and do not overlap; a candidate that fails validation is
 skipped whole.  Positions count characters, end exclusive.  Null and empty texts have no spans.
@@ -38,7 +39,12 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 PHONE = re.compile(r"[0-9][\x20().0-9-]+[0-9]")
 AUTHORITY = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
 DIRECT = re.compile(r"\+?[A-Za-z0-9.@-]{5,}")
-VALUE = re.compile(r"(?:\s?(?:no|number|id)\b)?[\s:=#.]{0,4}[\"']?([A-Za-z0-9_-]{6,128})")
+#: A further group of a printed number has a digit, or is a bank's four letters before one that has.
+GROUP = r"\x20(?=[A-Z-]*[0-9]|[A-Z]{4}\x20[0-9])[A-Z0-9-]*[A-Z0-9](?!-?[A-Za-z0-9_])"
+GROUPED = rf"(?=[A-Z0-9_\x20-]{{6}})(?=[A-Z_-]*[0-9])[A-Z0-9_-]{{2,}}(?:{GROUP})+"
+VALUE = re.compile(
+    rf"(?=[^A-Za-z0-9_-]|(?:no|number|id)\b)(?:\s?(?:no|number|id)\b)?[\s:=#.]{{0,4}}[\"']?({GROUPED}|[A-Za-z0-9_-]{{6,}})"
+)
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
 

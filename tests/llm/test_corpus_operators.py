@@ -174,6 +174,24 @@ def test_personal_data(docs, rows):
     assert found.count() == len(rows) and found.where("size(personal_data) > 0").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("IBAN: ", "DE89 3704 0044 0532 0130 00", " is ours"),
+        ("iban ", "GB29 NWBK 6016 1331 9268 19", ", thanks"),
+        ("account number ", "1234 5678 9012", " from May"),
+        ("ssn ", "123-45-6789", "."),
+        ("passport no ", "12 345 678", " 9th page"),
+        ("token = ", "a1b2" * 60, " END"),
+        ("account ", "12345678-12AB-cd34", " on"),
+    ],
+)
+def test_account_values_are_found_whole(before, value, after):
+    """The numbers and the token are made up or printed examples."""
+    spans = [s for s in personal_data.find_spans(before + value + after) if s[0] == "account"]
+    assert spans == [("account", len(before), len(before + value))]
+
+
 def test_line_rules(docs, rows):
     kept = {r.doc_id: r.kept for r in quality_rules.judge_lines(docs).collect()}
     assert not any(kept[i] for i in (0, 1, 2, 3, 6)) and all(kept[i] for i in (5, 8, 20, 30))
