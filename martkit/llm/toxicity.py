@@ -80,7 +80,7 @@ class Comparer:
 
     def __init__(self, landmarks: list[bytes]):
         self.landmarks = landmarks
-        self.scale = np.diag(gram(landmarks)) if landmarks else np.zeros(0)
+        self.scale = np.diag(gram(landmarks))
         self.known, self.close = np.zeros(0, np.uint64), np.zeros((0, len(landmarks)), np.float32)
 
     def sentences(self, pieces: Pieces) -> np.ndarray:
@@ -101,13 +101,15 @@ class Comparer:
         self.known, self.close = known[order], np.concatenate([self.close, np.array(close, np.float32).reshape(len(self.landmarks), -1).T])[order]
         row = np.searchsorted(self.known, hashes)[word]
         first = np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))
-        return np.stack([np.maximum.reduceat(column[row], first) for column in self.close.T], 1) if self.landmarks else np.zeros((len(first), 0), np.float32)
+        return np.stack([np.maximum.reduceat(column[row], first) for column in self.close.T], 1)
 
     def most_toxic(self, texts: tx.Texts, weights: np.ndarray) -> np.ndarray:
         """The closeness of each document's most toxic sentence; zeros for a document without sentences."""
+        best = np.zeros((len(texts.offsets) - 1, len(self.landmarks)), np.float32)
+        if not self.landmarks:
+            return best
         pieces = find_pieces(texts)
         close = self.sentences(pieces)
-        best = np.zeros((len(texts.offsets) - 1, len(self.landmarks)), np.float32)
         order = np.lexsort((close @ weights, pieces.document))
         last = np.flatnonzero(np.append(np.diff(pieces.document[order]) > 0, len(order) > 0))
         best[pieces.document[order[last]]] = close[order[last]]
