@@ -6,8 +6,8 @@ words.  Documents with equal sets form a class, and classes are compared:
 - Each of ``TREES`` independent trees sends a class down a path of minwise tokens, the smallest shingles
   under random orders.  Two sets with similarity s take the same branch with probability s at each step.
 - Classes meet from the second branching on.  In two turns, each class meets its nearest neighbours in nodes sorted by the next
-  tokens of their paths, and the node's first class.  This connects most of a group with few comparisons.
-- Then all classes of a node that aren't connected yet are compared, if it has at most ``SMALL_NODE`` of them.  Those of larger nodes, such as
+  tokens of their paths, and the node's first class, and is compared with the one whose sketch is closest.  This connects most of a group with few comparisons.
+- Then all classes of a node that aren't connected yet are compared, once for all nodes that they share, if it has at most ``SMALL_NODE`` of them.  Those of larger nodes, such as
   pages under one long notice, are joined by an exact prefix filter: sets that are similar enough share one of their rarest shingles,
   with enough shingles after it in both.  A shingle that very many sets have there is dealt in blocks over many tasks.
 - Each class has a sketch, the parities of its shingles' counts in ``8 * SKETCH_BYTES`` bins.  Where two sketches differ, the sets do,
@@ -42,6 +42,10 @@ FIRST_NEIGHBOURS = (4, 16)
 #: Nodes of so many classes are compared whole; a shingle's sets are compared in blocks of this size.
 SMALL_NODE = 512
 SKETCH_BYTES = 128
+#: Pairs that a task gathers before it hands them on.
+PAIRS_HELD = 1 << 20
+#: Two classes, and how far their sketches differ.
+PAIRS = "a long, b long, distance long"
 
 _ORDERS = np.random.default_rng(20).integers(1, 1 << 63, TREES * STEPS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -102,37 +106,58 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame
     return tx.text_columns(rows, new, compute, carry=["doc_id", "digest"])
 
 
-def _meet(percent: int, near: int | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _distinct_pairs(found: list[np.ndarray], one_each: bool = False) -> pa.RecordBatch:
+    """Each pair once, or only the closest one of each ``b``."""
+    a, b, distance = np.concatenate(found, 1)
+    order = np.lexsort((a, distance, b))
+    a, b, distance = a[order], b[order], distance[order]
+    new = np.append(True, b[1:] != b[:-1])
+    if not one_each:
+        new[1:] |= a[1:] != a[:-1]
+    return pa.RecordBatch.from_arrays([pa.array(c[new]) for c in (a, b, distance)], ["a", "b", "distance"])
+
+
+def _meet(percent: int, near: int | None = None, once: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of unconnected classes that may be similar enough, from classes sorted by node.
 
-    Each class meets the ``near`` ones before it and the node's first; without ``near``, all of its node.
-    ``rest`` bounds how many shingles a class can share with others of the node.
+    Each class meets the ``near`` ones before it and the node's first, and is paired with one of them; without ``near``, with all of its node
+    that it may be linked to.  ``rest`` bounds how many shingles a class can share with others of the node.  With ``once``, a pair comes from the first
+    node alone that its classes share of all their ``nodes``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [np.zeros(0, np.int64)] * 5 + [np.zeros((0, SKETCH_BYTES // 8), np.uint64)]
+        rows = [np.zeros(0, np.int64)] * 5 + [np.zeros((0, SKETCH_BYTES // 8), np.uint64), np.zeros((0, TREES), np.int64)]
         for batch in batches:
             held = len(rows[0])
             new = [batch.column(c).to_numpy() for c in ("node", "set_key", "root", "n_shingles", "rest")]
             new.append(tx.text_of(batch.column("sketch")).data.view(np.uint64).reshape(-1, SKETCH_BYTES // 8))
+            new.append(batch.column("nodes").flatten().to_numpy().reshape(-1, TREES) if once else np.zeros((batch.num_rows, TREES), np.int64))
             rows = [np.concatenate(x) for x in zip(rows, new, strict=True)]
-            node, item, root, size, rest, sketch = rows
+            node, item, root, size, rest, sketch, nodes = rows
             begins = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
             head = np.repeat(begins, np.diff(np.append(begins, len(node))))
             at = np.arange(len(node))
-            later, back = at[held:], 0
+            later, back, found, size_found = at[held:], 0, [], 0
             while len(later) and (near is None or back <= near):
                 one, other = later - back if back else head[later], later
                 back += 1
                 later = later[later - head[later] >= back]
                 apart = (root[one] != root[other]) & ((100 + percent) * np.minimum(rest[one], rest[other]) >= percent * (size[one] + size[other]))
                 one, other = one[apart], other[apart]
+                if once:
+                    here = nodes[one, (nodes[one] == nodes[other]).argmax(1)] == node[one]
+                    one, other = one[here], other[here]
                 differ = np.bitwise_count(sketch[one] ^ sketch[other]).sum(1, dtype=np.int64)
                 differ = np.maximum(differ, np.abs(size[one] - size[other]))
                 close = (100 + percent) * differ <= (100 - percent) * (size[one] + size[other])
-                a, b = item[one[close]], item[other[close]]
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                one, other, differ = one[close], other[close], differ[close]
+                found.append(np.stack([*np.sort([item[one], item[other]], axis=0), (differ << 32) // (size[one] + size[other])]))
+                size_found += close.sum()
+                if near is None and size_found > PAIRS_HELD:
+                    yield _distinct_pairs(found)
+                    found, size_found = [], 0
+            if size_found:
+                yield _distinct_pairs(found, one_each=near is not None)
             stay = at[head[-1] :] if near is None else np.union1d(head[-1:], at[-near:])
             rows = [x[stay] for x in rows]
 
@@ -226,7 +251,8 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     nodes = classes.select("set_key", F.inline(steps))
     shared = nodes.groupBy("node").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
     places = nodes.join(shared, "node", "left_semi").groupBy("set_key").agg(F.collect_list(F.struct("node", "below")).alias("places"))
-    meeting = _stored(classes.select("set_key", "example", "n_shingles", "sketch").join(places, "set_key"), "meeting-classes")
+    every_node = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.col("paths")[2 * t]).alias("nodes")
+    meeting = _stored(classes.select("set_key", "example", "n_shingles", "sketch", every_node).join(places, "set_key"), "meeting-classes")
 
     wanted = meeting.select("set_key", "example.*").alias("w")
     own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text")).alias("d")
@@ -236,7 +262,7 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     def candidates(roots: DataFrame, near: int) -> DataFrame:
         placed = _with_roots(meeting, roots).select("set_key", "root", "n_shingles", F.col("n_shingles").alias("rest"), "sketch", F.inline("places"))
         order = "node", "below", "set_key"
-        return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meet(percent, near), "a long, b long")
+        return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_meet(percent, near), PAIRS)
 
     def all_candidates(roots: DataFrame) -> DataFrame:
         rooted = _with_roots(meeting, roots)
@@ -245,16 +271,21 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         mixed = _stored(sizes.where("low < high").select("node", "classes"), "mixed-nodes")
         open_ = _stored(placed.join(mixed, "node").select("node", "set_key", "rest", "classes"), "open-places")
         crowded = open_.where(F.col("classes") > SMALL_NODE).select("set_key").distinct()
-        met = open_.where(F.col("classes") <= SMALL_NODE).select("node", "set_key", "rest")
-        met = met.unionByName(_blocks(_rare_shingles(texts.join(crowded, "set_key"), shingle, percent), roots, percent))
-        whole = met.join(rooted.select("set_key", "root", "n_shingles", "sketch"), "set_key")
-        return whole.repartition("node").sortWithinPartitions("node", "set_key").mapInArrow(_meet(percent), "a long, b long")
+        small = open_.where(F.col("classes") <= SMALL_NODE).select("node", "set_key", "rest")
+        # Classes that share a larger node are both in these blocks.
+        blocks = _blocks(_rare_shingles(texts.join(crowded, "set_key"), shingle, percent), roots, percent)
+
+        def pairs(met: DataFrame, once: bool) -> DataFrame:
+            whole = met.join(rooted.select("set_key", "root", "n_shingles", "sketch", *(["nodes"] if once else [])), "set_key")
+            return whole.repartition("node").sortWithinPartitions("node", "set_key").mapInArrow(_meet(percent, once=once), PAIRS)
+
+        return pairs(small, True).union(pairs(blocks, False))
 
     roots = meeting.select(F.col("set_key").alias("node"), F.col("set_key").alias("root")).limit(0)
     for near in FIRST_NEIGHBOURS:
-        one_each = candidates(roots, near).groupBy("b").agg(F.min("a").alias("a"))
+        one_each = candidates(roots, near).groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
         roots = components(_stored(_confirm(one_each, texts, shingle, percent).union(roots), "links"))
-    others = all_candidates(roots).distinct()
+    others = all_candidates(roots).select("a", "b").distinct()
     roots = components(_stored(_confirm(others, texts, shingle, percent).union(roots), "links"))
 
     rooted = _with_roots(classes.select("set_key", "first"), roots)
