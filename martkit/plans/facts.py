@@ -102,7 +102,8 @@ def write_facts(facts: DataFrame, path: str, mode: str = "replace") -> None:
     """Write facts partitioned by arrival day.
 
     ``replace`` overwrites only the days present in ``facts`` (dynamic partition overwrite);
-    ``append`` adds files. Numbered facts arrive range-partitioned by day, so each task writes
+    ``append`` adds files; so does ``first``, for days without any, where a finished task's files stay even if the
+    write stops later. Numbered facts arrive range-partitioned by day, so each task writes
     few day folders and no further shuffle is needed.
     """
     writer = facts.select(*FACT_IMMIGRATION.fieldNames()).write.partitionBy("arrdate")
@@ -110,6 +111,8 @@ def write_facts(facts: DataFrame, path: str, mode: str = "replace") -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     elif mode == "append":
         writer.mode("append").parquet(path)
+    elif mode == "first":
+        writer.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
     else:
         raise ValueError(f"unknown write mode {mode!r}")
 

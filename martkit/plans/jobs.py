@@ -444,12 +444,12 @@ def backfill_arrival_range(
 
 def resume_backfill_after_stop(
     spark: SparkSession, folder: str, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST,
-    stop_after_days: int = 45, days_per_run: int = 183,
+    stop_after_days: int = 45,
 ) -> DataFrame:
     """Load the first ``stop_after_days`` days, then run the whole range again with resume."""
     wh, lake_path, _ = _fresh_warehouse(spark, folder)
-    wh.backfill(lake_path, first, first + dt.timedelta(days=stop_after_days - 1), days_per_run=days_per_run)
-    return wh.backfill(lake_path, first, last, days_per_run=days_per_run)
+    wh.backfill(lake_path, first, first + dt.timedelta(days=stop_after_days - 1))
+    return wh.backfill(lake_path, first, last)
 
 
 def reload_arrival_day(spark: SparkSession, folder: str, day: dt.date = YEAR_FIRST) -> DataFrame:

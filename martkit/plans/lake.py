@@ -101,6 +101,13 @@ def range_filter(first: dt.date, last: dt.date) -> F.Column:
     return partition_key().between(_key(first), _key(last))
 
 
+def days_filter(days: list[dt.date]) -> F.Column:
+    """Partition filter for some run dates, given in order."""
+    if (days[-1] - days[0]).days + 1 == len(days):
+        return range_filter(days[0], days[-1])
+    return partition_key().isin([_key(d) for d in days])
+
+
 def undated_filter(first: dt.date, last: dt.date) -> F.Column:
     """Partition filter for rows without an arrival day in the files of a range's months."""
     month = F.col("year") * 100 + F.col("month")

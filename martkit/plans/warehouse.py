@@ -5,15 +5,20 @@ Layout under the warehouse root (all Parquet):
 - ``dim_*/run=<key>/``      dimension rows added by one load run
 - ``fact_immigration/arrdate=<day>/``   one partition per arrival day
 - ``staging_*``             staged lookups and temperature snapshots
-- ``_runs/run=<key>/``      marker of a run whose dimension rows are complete
-- ``_days/run=<key>/``      days whose facts a run has written and reconciled
+- ``_runs/run=<key>/``      marker of a run whose dimension rows are complete, and the lake days it staged
+- ``_plans/run=<key>/``     facts that a first load is about to write, per day
+- ``_days/run=<key>/``      days whose facts a run has written and reconciled, with what each day brought
 
 A load run stages its days, checks that none is empty, computes new dimension rows against the
 committed ones, writes them under a run key that no other run ever uses, marks the run committed,
 then writes each day's facts (replacing only those days) and reconciles them. Readers see only
 committed runs, and committed rows are never written again, so loading a day once more with late
-records only adds rows. A run that stopped before its marker leaves rows that nobody reads; days
-already marked finished are skipped on resume.
+records only adds rows. A run that stopped before its marker leaves rows that nobody reads.
+
+Days without stored facts are written in one pass, and each task's files stay once the task is done. After a stop, the days
+that hold as many facts as planned are finished, and the next run loads only the others.
+
+``staging_immigration`` is the lake partition that was staged last; its rows aren't copied.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +35,7 @@ from martkit.operators.relational import bounded_broadcast
 from martkit.plans import dimensions as dims
 from martkit.plans.facts import DAY_SHIFT, fact_rejects, fact_rows, read_facts, with_fact_ids, write_facts
 from martkit.plans.full_load import FULL_LOAD_SQL
-from martkit.plans.lake import batch_rows, range_filter, read_lake
+from martkit.plans.lake import batch_rows, day_filter, days_filter, partition_date, read_lake
 from martkit.plans.temperatures import latest_country_temperatures, latest_us_city_temperatures
 from martkit.schema import (
     CONSTRAINTS,
@@ -46,13 +51,14 @@ from martkit.sources.tables import Inputs
 
 DIMENSIONS = ("dim_countries", "dim_ports", "dim_airports", "dim_demographics", "dim_time")
 FACTS = "fact_immigration"
-# A backfill that stops repeats at most so many days.
-DAYS_PER_RUN = 183
+STAGED_DAY = "staging_immigration"
 _RUN = "run"
 _RUNS = "_runs"
+_PLANS = "_plans"
 _DAYS = "_days"
-_RUN_MARKER = struct("first string, last string, run string")
-_DAY_MARKER = struct("run string, day int")
+_RUN_MARKER = struct("first string, last string, lake string, started string, run string")
+_PLAN = struct("arrdate int, facts bigint, run string")
+_DAY_MARKER = struct("day int, staged_rows bigint, facts bigint, new_countries bigint, new_ports bigint, started string, run string")
 
 
 class EmptyDayError(ValueError):
@@ -75,9 +81,17 @@ def _day_number(day: dt.date) -> int:
     return (day - dt.date(1960, 1, 1)).days
 
 
+def _arriving(days: list[dt.date]) -> Column:
+    """Partition filter for the facts of some days, given in order."""
+    first, last = _day_number(days[0]), _day_number(days[-1])
+    if last - first + 1 == len(days):
+        return F.col("arrdate").between(first, last)
+    return F.col("arrdate").isin([_day_number(d) for d in days])
+
+
 @dataclass
 class LoadResult:
-    """Outcome of a load run."""
+    """Outcome of a load run; ``log`` tells per day what it staged, wrote and added to the dimensions."""
 
     first: dt.date
     last: dt.date
@@ -85,6 +99,7 @@ class LoadResult:
     rejects: DataFrame
     reconciliation: DataFrame
     not_empty: DataFrame
+    log: DataFrame
 
 
 class Warehouse:
@@ -118,6 +133,8 @@ class Warehouse:
             return self._dimension(name)
         if name == FACTS:
             return read_facts(self.spark, self.path(FACTS))
+        if name == STAGED_DAY:
+            return self._staged_day()
         return self.spark.read.schema(STAGING_SCHEMAS[name]).parquet(self.path(name))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -131,9 +148,26 @@ class Warehouse:
             self.table(n).createOrReplaceTempView(n)
         return names
 
+    def _staged_day(self) -> DataFrame:
+        """The lake partition of the last day of the latest run; no rows before the first run."""
+        runs = self.spark.read.schema(_RUN_MARKER).parquet(self.path(_RUNS))
+        latest = runs.orderBy(F.desc("started"), F.desc("run")).first()
+        if latest is None:
+            return empty(self.spark, STAGING_SCHEMAS[STAGED_DAY])
+        return read_lake(self.spark, latest["lake"]).where(day_filter(dt.date.fromisoformat(latest["last"])))
+
+    def day_log(self) -> DataFrame:
+        """What each run found and wrote per day: ``day`` as year * 10000 + month * 100 + day, staged rows, facts, new dimension rows."""
+        return self.spark.read.schema(_DAY_MARKER).parquet(self.path(_DAYS))
+
     def finished_days(self) -> set[int]:
-        done = self.spark.read.schema(_DAY_MARKER).parquet(self.path(_DAYS))
-        return {r[0] for r in done.select("day").distinct().collect()}
+        """Days whose facts are stored whole: those marked by their run, and those that a stopped first load had already written."""
+        plans = self.spark.read.schema(_PLAN).parquet(self.path(_PLANS))
+        stored = self.table(FACTS).groupBy("arrdate").agg(F.count("*").alias("stored"))
+        written = plans.join(stored, "arrdate", "left").where(F.col("facts") == F.coalesce("stored", F.lit(0)))
+        day = F.date_add(F.lit(dt.date(1960, 1, 1)), F.col("arrdate"))
+        written = written.select(F.date_format(day, "yyyyMMdd").cast("int").alias("day"))
+        return {r[0] for r in self.day_log().select("day").union(written).distinct().collect()}
 
     # ----- setup ----------------------------------------------------------------------------
     def initialize(self, inputs: Inputs, report: bool = True) -> DataFrame | None:
@@ -152,10 +186,8 @@ class Warehouse:
         )
         empty(spark, _RUN_MARKER).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_RUNS))
         self._runs = None
+        empty(spark, _PLAN).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_PLANS))
         empty(spark, _DAY_MARKER).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_DAYS))
-        empty(spark, STAGING_SCHEMAS["staging_immigration"]).write.mode("overwrite").parquet(
-            self.path("staging_immigration")
-        )
         staged = {
             "staging_countries": inputs.country_codes,
             "staging_ports": inputs.port_codes,
@@ -189,12 +221,12 @@ class Warehouse:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(_RUN).parquet(self.path(name))
 
-    def _stage_checks(self, seen: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-        """Rows per run date of the range, including dates with no partition."""
+    def _stage_checks(self, seen: DataFrame, days: list[dt.date]) -> DataFrame:
+        """Rows per run date, including dates with no partition."""
         counts = {
             int(r["code"]): r["rows"] for r in seen.where(F.col("kind") == "partition").collect()
         }
-        rows = [(d, int(counts.get(_day_key(d), 0))) for d in day_range(first, last)]
+        rows = [(d, int(counts.get(_day_key(d), 0))) for d in days]
         df = self.spark.createDataFrame(rows, "day date, staged_rows bigint")
         return df.withColumn("passed", F.col("staged_rows") > 0)
 
@@ -206,26 +238,39 @@ class Warehouse:
         mode: str = "replace",
         allow_empty: bool = False,
     ) -> LoadResult:
-        """Load every lake day of ``first``..``last`` (one run; equal to daily loads in order).
+        """Load every lake day of ``first``..``last`` (one run; equal to daily loads in order)."""
+        return self.load_days(lake_path, day_range(first, last or first), mode=mode, allow_empty=allow_empty)
+
+    def load_days(
+        self,
+        lake_path: str,
+        days: list[dt.date],
+        mode: str = "replace",
+        allow_empty: bool = False,
+        ports: DataFrame | None = None,
+    ) -> LoadResult:
+        """Load some lake days, given in any order, in one run that equals daily loads in ascending order.
 
         ``mode='replace'`` replaces each day's facts; ``mode='append'`` adds them again with IDs
-        continuing after the day's current maximum.
+        continuing after the day's current maximum. ``ports`` stands in for the staged port list.
         """
-        last = last or first
+        days = sorted(set(days))
+        first, last = days[0], days[-1]
         spark = self.spark
         ensure_checkpoint_dir(spark)
         run = f"{first:%Y%m%d}-{last:%Y%m%d}-{uuid.uuid4().hex[:12]}"
-        lake = read_lake(spark, lake_path)
-        staged = lake.where(range_filter(first, last))
+        started = dt.datetime.now(dt.UTC).isoformat(timespec="microseconds")
+        staged = read_lake(spark, lake_path).where(days_filter(days))
         # One scan of the staged days gives the rows per day and every key the dimensions need;
         # the result is small (days and codes) and reused by every step below.
         seen = dims.load_keys(staged).checkpoint(eager=True)
-        not_empty = self._stage_checks(seen, first, last)
+        not_empty = self._stage_checks(seen, days)
         empty_days = [r[0] for r in not_empty.where(~F.col("passed")).collect()]
         if empty_days and not allow_empty:
             raise EmptyDayError(f"staged days without rows: {', '.join(d.isoformat() for d in empty_days)}")
         batch = batch_rows(staged)
-        countries, ports, airports, demographics, city_latest, country_latest = self._lookups()
+        countries, staged_ports, airports, demographics, city_latest, country_latest = self._lookups()
+        ports = staged_ports if ports is None else ports
 
         committed = self._committed_runs()
         current = {n: self._dimension(n, committed) for n in DIMENSIONS}
@@ -244,55 +289,68 @@ class Warehouse:
             "dim_countries", dims.new_countries(batch, countries, country_latest, current["dim_countries"], seen=seen), run
         )
         self._write_dimension("dim_time", dims.new_days(batch, current["dim_time"], seen=seen), run)
-        marker = spark.createDataFrame([(first.isoformat(), last.isoformat(), run)], _RUN_MARKER)
-        marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_RUN).parquet(
-            self.path(_RUNS)
-        )
+        marker = spark.createDataFrame([(first.isoformat(), last.isoformat(), lake_path, started, run)], _RUN_MARKER)
+        self._write_marker(marker, _RUNS)
         self._runs = None
 
         dim_countries = bounded_broadcast(self.table("dim_countries"))
         dim_ports = bounded_broadcast(self.table("dim_ports"))
         facts = fact_rows(batch, dim_countries, dim_ports, broadcast_dims=False)
-        lo, hi = _day_number(first), _day_number(last)
+        stored = self.table(FACTS).where(_arriving(days))
         if mode == "replace":
-            numbered, per_day = with_fact_ids(facts, max_days=hi - lo + 1, with_totals=True)
+            numbered, per_day = with_fact_ids(facts, max_days=len(days), with_totals=True)
+            if stored.isEmpty():
+                plan = spark.createDataFrame([(_day_number(d),) for d in days], "arrdate int").join(F.broadcast(per_day), "arrdate", "left")
+                self._write_marker(plan.select("arrdate", F.coalesce("rows", F.lit(0)).alias("facts"), F.lit(run).alias(_RUN)), _PLANS)
+                write_facts(numbered, self.path(FACTS), mode="first")
+            else:
+                write_facts(numbered, self.path(FACTS), mode="replace")
+                self._clear_days(per_day, days)
         elif mode == "append":
-            current_facts = self.table(FACTS).where(F.col("arrdate").between(lo, hi))
             bases = [
                 (r[0], r[1])
-                for r in current_facts.groupBy("arrdate")
+                for r in stored.groupBy("arrdate")
                 .agg((F.max("immigration_id") - F.col("arrdate").cast("long") * F.lit(DAY_SHIFT)).alias("base"))
                 .collect()
             ]
             base_df = spark.createDataFrame(bases, "arrdate int, base bigint")
-            numbered, per_day = with_fact_ids(facts, base_df, max_days=hi - lo + 1, with_totals=True)
+            numbered, per_day = with_fact_ids(facts, base_df, max_days=len(days), with_totals=True)
+            write_facts(numbered, self.path(FACTS), mode="append")
         else:
             raise ValueError(f"unknown load mode {mode!r}")
-        write_facts(numbered, self.path(FACTS), mode=mode)
-        if mode == "replace":
-            self._clear_days(per_day, lo, hi)
 
         # Staged rows matching both dimensions per day were counted while numbering them;
         # they are compared with the facts read back from the table.
-        reconciliation = reconcile_counts(
-            per_day, self.table(FACTS).where(F.col("arrdate").between(lo, hi)), first, last
-        )
+        day_facts = self.table(FACTS).where(_arriving(days))
+        reconciliation = reconcile_counts(per_day, day_facts, days).checkpoint(eager=True)
         if mode == "replace":
             failed = reconciliation.where(~F.col("passed")).collect()
             if failed:
                 raise ReconciliationError(f"reconciliation failed for {[r['day'].isoformat() for r in failed]}")
-        finished = [(run, _day_key(d)) for d in day_range(first, last)]
-        spark.createDataFrame(finished, _DAY_MARKER).coalesce(1).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(_RUN).parquet(self.path(_DAYS))
+        log = self._log_rows(run, started, seen, not_empty, reconciliation)
+        self._write_marker(log, _DAYS)
 
         rejects = fact_rejects(staged, self.table("dim_countries"), self.table("dim_ports"))
-        day_facts = self.table(FACTS).where(F.col("arrdate").between(lo, hi))
-        return LoadResult(first, last, day_facts, rejects, reconciliation, not_empty)
+        log = self.day_log().where(F.col(_RUN) == run)
+        return LoadResult(first, last, day_facts, rejects, reconciliation, not_empty, log)
+
+    def _write_marker(self, rows: DataFrame, name: str) -> None:
+        rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_RUN).parquet(self.path(name))
+
+    def _log_rows(self, run: str, started: str, seen: DataFrame, not_empty: DataFrame, reconciliation: DataFrame) -> DataFrame:
+        """The run's entries of the day log; a new dimension row counts for the day that its code was first seen."""
+        log = not_empty.join(F.broadcast(reconciliation), "day")
+        for table, key, new in (("dim_countries", "country_code", "new_countries"), ("dim_ports", "port_code", "new_ports")):
+            added = dims.first_seen(seen, key, seen).join(self._dimension(table, [run]), key)
+            log = log.join(added.groupBy(F.col("first_seen").alias("day")).agg(F.count("*").alias(new)), "day", "left")
+        return log.select(
+            F.date_format("day", "yyyyMMdd").cast("int").alias("day"), "staged_rows", F.col("fact_rows").alias("facts"),
+            *(F.coalesce(c, F.lit(0)).alias(c) for c in ("new_countries", "new_ports")), F.lit(started).alias("started"), F.lit(run).alias(_RUN),
+        )
 
-    def _clear_days(self, per_day: DataFrame, lo: int, hi: int) -> None:
-        """Empty the stored days of a range that have no facts any more."""
-        stored = self.table(FACTS).where(F.col("arrdate").between(lo, hi)).select("arrdate").distinct()
+    def _clear_days(self, per_day: DataFrame, days: list[dt.date]) -> None:
+        """Empty those of the stored days that have no facts any more."""
+        stored = self.table(FACTS).where(_arriving(days)).select("arrdate").distinct()
         columns = [f for f in WAREHOUSE_SCHEMAS[FACTS].fields if f.name != "arrdate"]
         for (day,) in stored.join(per_day, "arrdate", "left_anti").collect():
             empty(self.spark, T.StructType(columns)).write.mode("overwrite").parquet(f"{self.path(FACTS)}/arrdate={day}")
@@ -334,37 +392,64 @@ class Warehouse:
         lake_path: str,
         first: dt.date,
         last: dt.date,
-        days_per_run: int = DAYS_PER_RUN,
+        days_per_run: int | None = None,
         allow_empty: bool = False,
         resume: bool = True,
     ) -> DataFrame:
         """Load every day of an inclusive range, equal to daily loads in ascending order.
 
-        The range is loaded in runs of ``days_per_run`` days, each marked finished at its end. With
-        ``resume``, days already marked finished at the start of the range are skipped, so a
-        restarted backfill converges to the uninterrupted result. Returns the range's facts.
+        The range is loaded in one run, or in runs of ``days_per_run`` days. With ``resume``, finished days are
+        skipped, so a restarted backfill converges to the uninterrupted result. Returns the range's facts.
+        """
+        done = self.finished_days() if resume else set()
+        days = [d for d in day_range(first, last) if _day_key(d) not in done]
+        size = days_per_run or max(len(days), 1)
+        for i in range(0, len(days), size):
+            self.load_days(lake_path, days[i : i + size], allow_empty=allow_empty)
+        return self.table(FACTS).where(_arriving(day_range(first, last)))
+
+    def changed_days(self, lake_path: str) -> list[dt.date]:
+        """Days whose lake partition holds other than the rows it had when the day was last loaded, new days included.
+
+        Records are only ever added to the lake one by one, so a partition's row count tells whether it changed.
+        """
+        now = read_lake(self.spark, lake_path).groupBy(partition_date().alias("day")).agg(F.count("*").alias("rows")).where("day is not null")
+        then = self.day_log().groupBy(F.to_date(F.col("day").cast("string"), "yyyyMMdd").alias("day"))
+        then = then.agg(F.max_by("staged_rows", "started").alias("loaded"))
+        changed = now.join(then, "day", "left").where(F.col("rows") != F.coalesce("loaded", F.lit(0)))
+        return sorted(r["day"] for r in changed.select("day").collect())
+
+    def refresh(self, lake_path: str) -> DataFrame:
+        """Load exactly the days that gained rows since their last load; no other day is touched.
+
+        Returns a row per loaded day: ``rows_added``, ``facts_before``, ``facts_after`` and the dimension rows it added.
         """
-        start = first
-        if resume:
-            done = self.finished_days()
-            while start <= last and _day_key(start) in done:
-                start += dt.timedelta(days=1)
-        run_first = first
-        while run_first <= last:
-            run_last = min(last, run_first + dt.timedelta(days=days_per_run - 1))
-            if run_last >= start:
-                self.load(lake_path, max(run_first, start), run_last, allow_empty=allow_empty)
-            run_first = run_last + dt.timedelta(days=1)
-        lo, hi = _day_number(first), _day_number(last)
-        return self.table(FACTS).where(F.col("arrdate").between(lo, hi))
-
-
-def reconcile_counts(staged_per_day: DataFrame, facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Per day of the range: matching staged rows (arrdate, rows) against facts of that day."""
+        days = self.changed_days(lake_path)
+        columns = "day date, rows_added bigint, facts_before bigint, facts_after bigint, new_countries bigint, new_ports bigint"
+        if not days:
+            return self.spark.createDataFrame([], columns)
+        log = self.day_log()
+        before = log.groupBy("day").agg(F.max_by("staged_rows", "started").alias("rows_before"))
+        before = before.join(self.facts_per_day(days), "day", "full").checkpoint(eager=True)
+        after = self.load_days(lake_path, days).log.join(before, "day", "left").na.fill(0, ["rows_before", "fact_rows"])
+        return after.select(
+            F.to_date(F.col("day").cast("string"), "yyyyMMdd").alias("day"), (F.col("staged_rows") - F.col("rows_before")).alias("rows_added"),
+            F.col("fact_rows").alias("facts_before"), F.col("facts").alias("facts_after"), "new_countries", "new_ports",
+        )
+
+    def facts_per_day(self, days: list[dt.date]) -> DataFrame:
+        """(day, fact_rows) of those of the days that have facts; ``day`` as in the day log."""
+        counts = self.table(FACTS).where(_arriving(days)).groupBy("arrdate").agg(F.count("*").alias("fact_rows"))
+        day = F.date_add(F.lit(dt.date(1960, 1, 1)), F.col("arrdate"))
+        return counts.select(F.date_format(day, "yyyyMMdd").cast("int").alias("day"), "fact_rows")
+
+
+def reconcile_counts(staged_per_day: DataFrame, facts: DataFrame, run_days: list[dt.date]) -> DataFrame:
+    """Per loaded day: matching staged rows (arrdate, rows) against facts of that day."""
     spark = facts.sparkSession
     staged = staged_per_day.select("arrdate", F.col("rows").alias("staged_matching"))
     written = facts.groupBy("arrdate").agg(F.count(F.lit(1)).alias("fact_rows"))
-    days = spark.createDataFrame([(d, _day_number(d)) for d in day_range(first, last)], "day date, arrdate int")
+    days = spark.createDataFrame([(d, _day_number(d)) for d in run_days], "day date, arrdate int")
     out = days.join(F.broadcast(staged), "arrdate", "left").join(written, "arrdate", "left")
     s = F.coalesce("staged_matching", F.lit(0)).cast("long")
     f = F.coalesce("fact_rows", F.lit(0)).cast("long")
