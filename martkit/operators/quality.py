@@ -62,6 +62,22 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def describe_columns(df: DataFrame) -> DataFrame:
+    """A row for each column: its type, the table's rows, its nulls and its exact number of different values.
+
+    All columns are counted in one pass: Spark expands a row into one for each column and combines equal ones before the shuffle.
+    """
+    counts = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(df.columns):
+        counts += [F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"), F.countDistinct(c).alias(f"_distinct_{i}")]
+    lines = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"), F.col("_rows").alias("rows"),
+                 F.col(f"_nulls_{i}").alias("null_rows"), F.col(f"_distinct_{i}").alias("distinct_values"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return df.agg(*counts).select(F.inline(F.array(*lines)))
+
+
 def check_unique_keys(tables: Mapping[str, DataFrame], constraints: Mapping[str, TableConstraints] = CONSTRAINTS) -> DataFrame:
     """Primary and unique keys: key values held by more than one row.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import quality
-from martkit.plans import estimates, models, raw_profiles, reports
+from martkit.plans import deliveries, estimates, models, raw_profiles, reports
 from martkit.plans.facts import read_facts, write_facts
 from martkit.plans.full_load import YEAR_FIRST, YEAR_LAST, FullLoad
 from martkit.plans.lake import (
@@ -274,6 +274,10 @@ def arrivals_vs_departures_per_day(spark: SparkSession, folder: str) -> DataFram
     return reports.arrivals_vs_departures_per_day(fl.facts, fl.dim_time)
 
 
+def visitors_present_per_day(spark: SparkSession, folder: str, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST) -> DataFrame:
+    return reports.visitors_present_per_day(full_load(spark, folder).facts, first, last)
+
+
 def age_band_gender_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.age_band_gender_profile(full_load(spark, folder).facts)
 
@@ -459,6 +463,28 @@ def reload_arrival_day(spark: SparkSession, folder: str, day: dt.date = YEAR_FIR
     return wh.reload_check(lake_path, day)
 
 
+def load_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered binary files into an empty lake and warehouse; returns what each month brought."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.initialize(Inputs(spark, folder), report=False)
+    files = spark.read.parquet(f"{folder.rstrip('/')}/arrival_files.parquet")
+    return deliveries.load_monthly_files(wh, scratch_path(spark, "lake"), files)
+
+
+def recover_rejected_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the year, correct port codes that lost their zeros and load the days again that hold them."""
+    wh, lake_path, _ = _fresh_warehouse(spark, folder)
+    wh.backfill(lake_path, YEAR_FIRST, YEAR_LAST)
+    return deliveries.recover_rejected_arrivals(wh, lake_path)
+
+
+def warehouse_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe the columns that SQL can query after a load of the year."""
+    wh = stored_year(spark, folder)[0]
+    wh.register_views()
+    return wh.data_dictionary()
+
+
 ARRIVALS_BY_COUNTRY_AND_CITY_SQL = """
 SELECT c.country, p.port_city, count(*) AS arrivals, avg(f.age) AS average_age,
        max(t.average_temperature) AS city_temperature

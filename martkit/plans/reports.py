@@ -7,6 +7,8 @@ fact side is never shuffled for a join; dimension sides are broadcast after a si
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,6 +191,29 @@ def arrivals_vs_departures_per_day(facts: DataFrame, dim_time: DataFrame) -> Dat
                        (a - d).alias("net"))
 
 
+def visitors_present_per_day(facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per visa category and day: visitors in the country, and those who came by then and have no departure day.
+
+    Each stay adds one on its first day and takes one away after its last, and running sums over the days give the balance; no stay is
+    joined with the days it spans. Stays that end before they begin count nowhere.
+    """
+    stays = _count(facts, ["visa_category", "arrdate", "depdate"], "n")
+    came, none = F.col("arrdate").alias("day"), F.lit(0).cast("long")
+    known = F.array(
+        F.struct(came, F.col("n").alias("present"), none.alias("departure_unknown")),
+        F.struct((F.col("depdate") + 1).alias("day"), (-F.col("n")).alias("present"), none.alias("departure_unknown")),
+    )
+    unknown = F.array(F.struct(came, none.alias("present"), F.col("n").alias("departure_unknown")))
+    changes = stays.select("visa_category", F.inline(F.when(F.col("depdate").isNull(), unknown).when(F.col("depdate") >= F.col("arrdate"), known)))
+    begin, end = ((d - dt.date(1960, 1, 1)).days for d in (first, last))
+    changes = changes.where(F.col("day") <= end).withColumn("day", F.greatest("day", F.lit(begin)))
+    calendar = facts.select("visa_category").distinct().select("visa_category", F.explode(F.sequence(F.lit(begin), F.lit(end))).alias("day"))
+    changes = changes.unionByName(calendar.select("*", none.alias("present"), none.alias("departure_unknown")))
+    daily = changes.groupBy("visa_category", "day").agg(*(F.sum(c).alias(c) for c in ("present", "departure_unknown")))
+    so_far = Window.partitionBy("visa_category").orderBy("day")
+    return daily.select("visa_category", day_to_date("day").alias("day"), *(F.sum(c).over(so_far).alias(c) for c in ("present", "departure_unknown")))
+
+
 def age_band_gender_profile(facts: DataFrame) -> DataFrame:
     """Facts per ten-year age band and gender, with their share of all facts."""
     band = (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band")
@@ -445,6 +470,20 @@ FROM dim_time t LEFT JOIN arr ON arr.d = t.sas_timestamp LEFT JOIN dep ON dep.d
 WHERE arr.n IS NOT NULL OR dep.n IS NOT NULL
 """
 
+VISITORS_PRESENT_PER_DAY_SQL = FULL_LOAD_SQL + """
+, calendar AS (SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2016-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+stays AS (
+    SELECT visa_category, DATE '1960-01-01' + arrdate AS came, DATE '1960-01-01' + depdate AS went, count(*) AS n
+    FROM facts GROUP BY ALL
+),
+categories AS (SELECT DISTINCT visa_category FROM stays)
+SELECT c.visa_category, d.day, coalesce(sum(s.n) FILTER (WHERE s.went >= d.day), 0) AS present,
+       coalesce(sum(s.n) FILTER (WHERE s.went IS NULL), 0) AS departure_unknown
+FROM categories c CROSS JOIN calendar d
+LEFT JOIN stays s ON s.visa_category IS NOT DISTINCT FROM c.visa_category AND s.came <= d.day
+GROUP BY ALL
+"""
+
 AGE_BAND_GENDER_PROFILE_SQL = FULL_LOAD_SQL + """
 , per AS (
     SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, gender, count(*) AS arrivals

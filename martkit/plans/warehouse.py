@@ -7,6 +7,7 @@ Layout under the warehouse root (all Parquet):
 - ``staging_*``             staged lookups and temperature snapshots
 - ``_runs/run=<key>/``      marker of a run whose dimension rows are complete, and the lake days it staged
 - ``_plans/run=<key>/``     facts that a first load is about to write, per day
+- ``_files/``               delivered files that are loaded
 - ``_days/run=<key>/``      days whose facts a run has written and reconciled, with what each day brought
 
 A load run stages its days, checks that none is empty, computes new dimension rows against the
@@ -26,11 +27,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.operators.quality import describe_columns
 from martkit.operators.relational import bounded_broadcast
 from martkit.plans import dimensions as dims
 from martkit.plans.facts import DAY_SHIFT, fact_rejects, fact_rows, read_facts, with_fact_ids, write_facts
@@ -56,7 +59,9 @@ _RUN = "run"
 _RUNS = "_runs"
 _PLANS = "_plans"
 _DAYS = "_days"
+_FILES = "_files"
 _RUN_MARKER = struct("first string, last string, lake string, started string, run string")
+FILE_LEDGER = struct("file_name string, year int, month int")
 _PLAN = struct("arrdate int, facts bigint, run string")
 _DAY_MARKER = struct("day int, staged_rows bigint, facts bigint, new_countries bigint, new_ports bigint, started string, run string")
 
@@ -156,10 +161,23 @@ class Warehouse:
             return empty(self.spark, STAGING_SCHEMAS[STAGED_DAY])
         return read_lake(self.spark, latest["lake"]).where(day_filter(dt.date.fromisoformat(latest["last"])))
 
+    def loaded_files(self) -> DataFrame:
+        """(file_name, year, month) of the delivered files that are loaded."""
+        return self.spark.read.schema(FILE_LEDGER).parquet(self.path(_FILES))
+
+    def enter_files(self, files: DataFrame) -> None:
+        """Add files to the ledger; one output file holds all of them or, after a stop, none."""
+        files.select(*FILE_LEDGER.fieldNames()).coalesce(1).write.mode("append").parquet(self.path(_FILES))
+
     def day_log(self) -> DataFrame:
         """What each run found and wrote per day: ``day`` as year * 10000 + month * 100 + day, staged rows, facts, new dimension rows."""
         return self.spark.read.schema(_DAY_MARKER).parquet(self.path(_DAYS))
 
+    def data_dictionary(self) -> DataFrame:
+        """Every column of the facts, the dimensions and the last staged day, with its type and counts."""
+        parts = [describe_columns(self.table(n)).select(F.lit(n).alias("table_name"), "*") for n in (FACTS, *DIMENSIONS, STAGED_DAY)]
+        return reduce(DataFrame.unionByName, parts)
+
     def finished_days(self) -> set[int]:
         """Days whose facts are stored whole: those marked by their run, and those that a stopped first load had already written."""
         plans = self.spark.read.schema(_PLAN).parquet(self.path(_PLANS))
@@ -186,6 +204,7 @@ class Warehouse:
         )
         empty(spark, _RUN_MARKER).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_RUNS))
         self._runs = None
+        empty(spark, FILE_LEDGER).write.mode("overwrite").parquet(self.path(_FILES))
         empty(spark, _PLAN).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_PLANS))
         empty(spark, _DAY_MARKER).write.mode("overwrite").partitionBy(_RUN).parquet(self.path(_DAYS))
         staged = {

@@ -138,6 +138,22 @@ def write_partitioned(
         raise ValueError(f"unknown write mode {mode!r}")
 
 
+def read_months(spark: SparkSession, root: str, year: int, months: Sequence[int], schema: T.StructType) -> DataFrame:
+    """The Parquet files of chosen months as one table; month m lies in ``<root>/<year>-<mm>``.
+
+    Columns are matched by name, whatever their order in a month's files: one that a month lacks is NULL, others are left out.
+    Other months aren't touched. Fails when a chosen month has no files.
+    """
+    folders = [f"{root.rstrip('/')}/{year}-{month:02d}" for month in sorted(set(months))]
+    # A missing folder fails here; one without data files is found by the list of those to read.
+    table = spark.read.schema(schema).parquet(*folders)
+    files = table.inputFiles()
+    missing = [f for f in folders if not any(f"{f.rsplit('/', 1)[1]}/" in name for name in files)]
+    if missing:
+        raise FileNotFoundError(f"no files for {', '.join(missing)}")
+    return table
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet dataset with ``df``."""
     df.write.mode("overwrite").parquet(path)

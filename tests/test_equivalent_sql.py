@@ -54,6 +54,7 @@ CASES = {
                                       reports.ARRIVALS_BY_TRAVEL_MODE_MONTH_SQL),
     "arrivals_by_visa_category_month": (jobs.arrivals_by_visa_category_month,
                                         reports.ARRIVALS_BY_VISA_CATEGORY_MONTH_SQL),
+    "visitors_present_per_day": (jobs.visitors_present_per_day, reports.VISITORS_PRESENT_PER_DAY_SQL),
     "daily_arrivals_per_port": (jobs.daily_arrivals_per_port, reports.DAILY_ARRIVALS_PER_PORT_SQL),
     "rolling_7day_arrivals_per_port": (jobs.rolling_7day_arrivals_per_port,
                                        reports.ROLLING_7DAY_ARRIVALS_PER_PORT_SQL),
