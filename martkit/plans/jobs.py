@@ -287,6 +287,11 @@ def arrivals_by_country_temperature_band(spark: SparkSession, folder: str) -> Da
     return reports.arrivals_by_country_temperature_band(fl.facts, fl.dim_countries)
 
 
+def seasonal_temperature_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    fl = full_load(spark, folder)
+    return reports.seasonal_temperature_contrast(fl.facts, fl.dim_countries, fl.dim_ports, fl.inputs.country_temperatures, fl.inputs.city_temperatures)
+
+
 def arrivals_by_airport_type(spark: SparkSession, folder: str) -> DataFrame:
     fl = full_load(spark, folder)
     return reports.arrivals_by_airport_type(fl.facts, fl.dim_airports)

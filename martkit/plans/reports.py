@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import day_to_date
-from martkit.operators.relational import bounded_broadcast, top_k
+from martkit.operators.relational import bounded_broadcast, fold, top_k
 from martkit.plans.full_load import FULL_LOAD_SQL
 from martkit.plans.lake import partition_date
+from martkit.plans.temperatures import US_COUNTRY
 from martkit.schema import LAKE_PARTITIONS
 
 
@@ -232,6 +233,36 @@ def arrivals_by_country_temperature_band(facts: DataFrame, dim_countries: DataFr
     )
 
 
+def _seasonal_readings(temperatures: DataFrame, place: str, reading: str) -> DataFrame:
+    """Per place name, case folded, and calendar month: the newest temperature of any year, the lowest of several on that day."""
+    known = temperatures.where(F.col("AverageTemperature").isNotNull() & F.col("dt").isNotNull() & F.col(place).isNotNull())
+    newest = F.min(F.struct((-F.unix_date("dt")).alias("age"), F.col("AverageTemperature").alias("value")))
+    per = known.groupBy(fold(place).alias("place"), F.month("dt").alias("month")).agg(newest.alias("newest"))
+    return per.select("place", "month", F.col("newest.value").alias(reading))
+
+
+def seasonal_temperature_contrast(
+    facts: DataFrame, dim_countries: DataFrame, dim_ports: DataFrame, country_temperatures: DataFrame, city_temperatures: DataFrame
+) -> DataFrame:
+    """Facts per country and month of arrival, beside the month's temperature at home and at the ports of entry.
+
+    Facts are counted by country, port and month before anything is joined, so the joins grow with the dimensions only.
+    """
+    per = _count(facts.withColumn("month", F.month(day_to_date("arrdate"))), ["country_id", "port_id", "month"], "n")
+    home = _seasonal_readings(country_temperatures, "Country", "home")
+    port = _seasonal_readings(city_temperatures.where(F.col("Country") == US_COUNTRY), "City", "port")
+    countries = dim_countries.select("country_id", "country", fold("country").alias("place"))
+    ports = dim_ports.select("port_id", fold("port_city").alias("place"))
+    per = per.join(bounded_broadcast(ports), "port_id").join(bounded_broadcast(port), ["place", "month"], "left").drop("place")
+    per = per.join(bounded_broadcast(countries), "country_id").join(bounded_broadcast(home), ["place", "month"], "left")
+    measured = F.when(F.col("port").isNotNull(), F.col("n"))
+    return per.groupBy("country", "month").agg(
+        F.sum("n").alias("arrivals"), F.first("home").alias("home_temperature"),
+        (F.sum(F.col("port") * F.col("n")) / F.sum(measured)).alias("port_temperature"),
+        F.coalesce(F.sum(F.when(F.col("port") > F.col("home"), F.col("n"))), F.lit(0)).alias("warmer_arrivals"),
+    )
+
+
 def arrivals_by_airport_type(facts: DataFrame, dim_airports: DataFrame) -> DataFrame:
     """Facts per type of the airport serving the port; ports without one form the NULL type."""
     per = _count(facts, ["port_id"]).join(
@@ -499,6 +530,29 @@ FROM facts f JOIN dim_countries c ON c.country_id = f.country_id
 GROUP BY 1
 """
 
+SEASONAL_TEMPERATURE_CONTRAST_SQL = FULL_LOAD_SQL + """
+, home AS (
+    SELECT upper(Country) AS place, month(dt) AS month, AverageTemperature AS reading FROM country_temperatures
+    WHERE AverageTemperature IS NOT NULL AND dt IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY upper(Country), month(dt) ORDER BY dt DESC, AverageTemperature) = 1
+),
+away AS (
+    SELECT upper(City) AS place, month(dt) AS month, AverageTemperature AS reading FROM city_temperatures
+    WHERE AverageTemperature IS NOT NULL AND dt IS NOT NULL AND Country = 'United States'
+    QUALIFY row_number() OVER (PARTITION BY upper(City), month(dt) ORDER BY dt DESC, AverageTemperature) = 1
+),
+arrived AS (
+    SELECT c.country, p.port_city, month(DATE '1960-01-01' + f.arrdate) AS month
+    FROM facts f JOIN dim_countries c USING (country_id) JOIN dim_ports p USING (port_id)
+)
+SELECT a.country, a.month, count(*) AS arrivals, any_value(h.reading) AS home_temperature,
+       avg(w.reading) AS port_temperature, count(*) FILTER (WHERE w.reading > h.reading) AS warmer_arrivals
+FROM arrived a
+LEFT JOIN home h ON h.place = upper(a.country) AND h.month = a.month
+LEFT JOIN away w ON w.place = upper(a.port_city) AND w.month = a.month
+GROUP BY a.country, a.month
+"""
+
 ARRIVALS_BY_AIRPORT_TYPE_SQL = FULL_LOAD_SQL + """
 SELECT a.airport_type, count(DISTINCT f.port_id) AS ports, count(*) AS arrivals
 FROM facts f LEFT JOIN dim_airports a ON a.port_id = f.port_id

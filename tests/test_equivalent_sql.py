@@ -67,6 +67,7 @@ CASES = {
     "age_band_gender_profile": (jobs.age_band_gender_profile, reports.AGE_BAND_GENDER_PROFILE_SQL),
     "arrivals_by_country_temperature_band": (jobs.arrivals_by_country_temperature_band,
                                              reports.ARRIVALS_BY_COUNTRY_TEMPERATURE_BAND_SQL),
+    "seasonal_temperature_contrast": (jobs.seasonal_temperature_contrast, reports.SEASONAL_TEMPERATURE_CONTRAST_SQL),
     "arrivals_by_airport_type": (jobs.arrivals_by_airport_type, reports.ARRIVALS_BY_AIRPORT_TYPE_SQL),
     "port_arrivals_with_demographics": (jobs.port_arrivals_with_demographics,
                                         reports.PORT_ARRIVALS_WITH_DEMOGRAPHICS_SQL),
