@@ -1,7 +1,7 @@
 """Web archives packaged as ZIP files, written and range-read by Spark tasks.
 
-A package holds a stored member ``archive/data.warc.gz``, in which every WARC record is a gzip
-member of its own, and a stored index of the records' places.  A reader needs a package's end, its central
+A package holds stored members under ``archive/``, in which every WARC record is a gzip member of its own, and
+stored indexes of the records' places under ``indexes/``.  The writer makes one of each; the reader takes any number.  A reader needs a package's end, its central
 directory and its index to know where each record lies; it then reads only the byte ranges it wants and never
 unpacks the ZIP.  Directories of more than 4 GB or 65,535 members use the ZIP64 fields.
 
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from martkit.session import scratch_path
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+ARCHIVE, INDEX = "data.warc.gz", "index.jsonl"
 PACKAGE_BYTES = 256 << 20
 RANGE_BYTES = 4 << 20
 #: Records with a shorter payload are never replaced by a reference.
@@ -138,7 +139,7 @@ def _write_package(uri: str, rows: Iterator[dict], most: int) -> tuple[int, int,
     system, path = fs.FileSystem.from_uri(uri)
     places, at, left = [], 0, False
     with system.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-        with package.open(ARCHIVE, "w", force_zip64=True) as archive:
+        with package.open(ARCHIVES + ARCHIVE, "w", force_zip64=True) as archive:
             for row in rows:
                 record = encode(row)
                 archive.write(record)
@@ -147,10 +148,26 @@ def _write_package(uri: str, rows: Iterator[dict], most: int) -> tuple[int, int,
                 if at >= most:
                     left = True
                     break
-        package.writestr(INDEX, "\n".join(json.dumps({"offset": a, "length": n}) for a, n in places))
+        package.writestr(INDEXES + INDEX, "\n".join(json.dumps({"filename": ARCHIVE, "offset": a, "length": n}) for a, n in places))
     return len(places), at, left
 
 
+def _places(file: pa.NativeFile) -> list[tuple[int, int]]:
+    """Start and length of every record in a package, in the order in which they lie there."""
+    members = directory(file)
+    archives = {name.removeprefix(ARCHIVES): m for name, m in members.items() if name.startswith(ARCHIVES) and m.size}
+    places, named = set(), set()
+    for name, index in members.items():
+        if name.startswith(INDEXES) and index.size:
+            file.seek(index.start)
+            for entry in map(json.loads, file.read(index.size).splitlines()):
+                named.add(entry["filename"])
+                places.add((archives[entry["filename"]].start + int(entry["offset"]), int(entry["length"])))
+    if missing := archives.keys() - named:
+        raise ValueError(f"no index tells where the records of {', '.join(sorted(missing))} are")
+    return sorted(places)
+
+
 def write_packages(pages: DataFrame, folder: str, *, page_id: str = "page_id", url: str = "url", html: str = "html", package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write a record for each page and return the manifest: (package, records, bytes).
 
@@ -188,7 +205,7 @@ def write_packages(pages: DataFrame, folder: str, *, page_id: str = "page_id", u
 
 
 def read_packages(packages: DataFrame, package: str = "package") -> DataFrame:
-    """All records of the packages, one row each.
+    """All records of the packages, one row each; fails when a package has an archive that no index describes.
 
     One pass reads directories and indexes and cuts the records' places into ranges of about ``RANGE_BYTES``; the ranges are
     dealt out evenly, so a large package is read by many tasks.
@@ -198,14 +215,13 @@ def read_packages(packages: DataFrame, package: str = "package") -> DataFrame:
         for batch in batches:
             for uri in batch.column(0).to_pylist():
                 with _open(uri) as file:
-                    members = directory(file)
-                    file.seek(members[INDEX].start)
-                    lines = file.read(members[INDEX].size).splitlines()
-                start, ranges = members[ARCHIVE].start, []
-                for place in map(json.loads, lines):
-                    if not ranges or sum(ranges[-1]["lengths"]) >= RANGE_BYTES:
-                        ranges.append({"package": uri, "start": start + place["offset"], "lengths": []})
-                    ranges[-1]["lengths"].append(place["length"])
+                    places = _places(file)
+                ranges, end = [], -1
+                for start, length in places:
+                    if start != end or end - ranges[-1]["start"] >= RANGE_BYTES:
+                        ranges.append({"package": uri, "start": start, "lengths": []})
+                    ranges[-1]["lengths"].append(length)
+                    end = start + length
                 if ranges:
                     yield pa.RecordBatch.from_pylist(ranges)
 

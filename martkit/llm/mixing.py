@@ -187,7 +187,7 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
 def take_mixture(docs: DataFrame) -> DataFrame:
     """Each document as often as the mix takes it."""
     mixed = mix_sources(docs, cyclic_weights(docs)).where("copies > 0").select("doc_id", "source", "digest", "copies").alias("m")
-    keyed = docs.withColumn("_digest", F.xxhash64("text")).alias("d")
-    same = (F.col("d._digest") == F.col("m.digest")) & F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.source").eqNullSafe(F.col("m.source"))
-    taken = keyed.join(mixed, same).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("m.copies"))))
-    return taken.select(*(F.col(f"d.{c}") for c in docs.columns))
+    keyed = docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), F.struct(*docs.columns).alias("row")).alias("d")
+    same = (F.col("d.digest") == F.col("m.digest")) & F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.source").eqNullSafe(F.col("m.source"))
+    taken = keyed.join(mixed, same).select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("m.copies"))))
+    return taken.select(*(F.col("row")[c].alias(c) for c in docs.columns))

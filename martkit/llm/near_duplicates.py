@@ -307,9 +307,9 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
 
     Rows that repeat an id and text are one document, of which a single row stays.
     """
-    kept = find_near_duplicates(docs).where("kept").groupBy("doc_id", "digest").agg(F.count("*").alias("_rows")).alias("k")
-    own = docs.withColumn("_digest", F.xxhash64("text")).alias("d")
-    same = (F.col("d._digest") == F.col("k.digest")) & F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
-    chosen = own.join(kept, same).select("d.*", "k._rows")
-    single = chosen.where("_rows = 1").select(*docs.columns)
-    return single.unionByName(chosen.where("_rows > 1").dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
+    kept = find_near_duplicates(docs).where("kept").groupBy("doc_id", "digest").agg(F.count("*").alias("rows")).alias("k")
+    own = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct(*docs.columns).alias("row")).alias("d")
+    same = (F.col("d.digest") == F.col("k.digest")) & F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
+    chosen = own.join(kept, same).select("d.*", "k.rows")
+    once = chosen.where("rows = 1").unionByName(chosen.where("rows > 1").dropDuplicates(["doc_id", "digest"]))
+    return once.select(*(F.col("row")[c].alias(c) for c in docs.columns))

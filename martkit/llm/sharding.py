@@ -57,5 +57,6 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame) -> DataFrame:
-    """All documents with their shard."""
-    return place(docs).drop("slot")
+    """All documents with their shard, which replaces an input column of that name."""
+    placed = place(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "shard"), "shard")

@@ -5,8 +5,11 @@ All texts, addresses and numbers below are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import random
 import re
+import zipfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -242,6 +245,40 @@ def test_archives_round_trip(spark, scratch):
     assert bytes(got["1"].payload).decode() == html and got["2"].payload_bytes == len(html.encode()) and got["1"].url == "http://a.example/x y"
 
 
+def test_packages_with_several_archives(spark, scratch):
+    def record(i: int) -> bytes:
+        payload = f"page {i}".encode()
+        digest = hashlib.sha256(payload).hexdigest()
+        return archives.encode({"id": str(i), "url": "u", "payload": payload, "digest": digest, "bytes": len(payload), "refers_to": None})
+
+    def package(name: str, parts: dict[str, list[int]], indexed: list[str]) -> str:
+        with zipfile.ZipFile(f"{scratch}/{name}", "w", zipfile.ZIP_STORED) as out:
+            for part, ids in parts.items():
+                out.writestr(f"archive/{part}", b"".join(map(record, ids)))
+            for part in indexed:
+                sizes = [len(record(i)) for i in parts[part]]
+                places = [{"filename": part, "offset": sum(sizes[:i]), "length": n} for i, n in enumerate(sizes)]
+                out.writestr(f"indexes/{part}.jsonl", "\n".join(map(json.dumps, reversed(places))))
+        return f"{scratch}/{name}"
+
+    parts = {"a.warc.gz": [1, 2, 3], "b.warc.gz": [4], "none.warc.gz": []}
+    whole = spark.createDataFrame([(package("whole.wacz", parts, list(parts)),)], "package string")
+    assert sorted((r.id, bytes(r.payload)) for r in archives.read_packages(whole).collect()) == [(str(i), b"page %d" % i) for i in range(1, 5)]
+    partial = spark.createDataFrame([(package("partial.wacz", parts, ["a.warc.gz"]),)], "package string")
+    with pytest.raises(Exception, match=r"b\.warc\.gz"):
+        archives.read_packages(partial).collect()
+
+
+def test_stages_keep_columns_of_any_name(docs, rows):
+    """``slot``, ``row`` and ``_digest`` are names that the stages could use themselves."""
+    named = docs.selectExpr("doc_id", "text", "source", "doc_id AS slot", "source AS row", "doc_id AS _digest", "doc_id AS rows")
+    for stage in (near_duplicates.keep_one_each, mixing.take_mixture, sharding.assign_shards):
+        got = stage(named)
+        assert [c for c in got.columns if c != "shard"] == named.columns
+        assert all(r.slot == r.doc_id == r._digest == r["rows"] and r.row == r.source for r in got.collect())
+    assert sharding.assign_shards(named).count() == len(rows)
+
+
 def test_votes_reveal_labeller_accuracy():
     draw = np.random.default_rng(1)
     truth, right = draw.random(20_000) < 0.6, np.array([0.9, 0.8, 0.7, 0.55])
