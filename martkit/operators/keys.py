@@ -88,8 +88,6 @@ def assign_ids(
 
 # Rows of one chunk when identical rows are expanded back after numbering.
 _CHUNK = 1 << 16
-# Groups of identical rows beyond this size are spread over tasks before expansion.
-_SPREAD_ABOVE = 1 << 24
 
 
 def _running_before(group_col: str):
@@ -176,12 +174,10 @@ def number_within_groups(
         first = first + F.coalesce(F.col("_base"), F.lit(0))
     numbered = numbered.withColumn("_first", first)
 
-    chunks = numbered.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_mult") - 1) / _CHUNK)))
-    )
-    largest = local.agg(F.max("_mult")).first()[0] or 0
-    if largest > _SPREAD_ABOVE:
-        chunks = chunks.repartition("_pid", "_chunk")
+    # The first chunk of each row stays in its task; further ones, of rows repeated very often, are dealt out.
+    more = F.explode(F.sequence(F.lit(1).cast("long"), F.floor((F.col("_mult") - 1) / _CHUNK)))
+    further = numbered.where(F.col("_mult") > _CHUNK).withColumn("_chunk", more).repartition("_pid", "_chunk", "_first")
+    chunks = numbered.withColumn("_chunk", F.lit(0).cast("long")).unionByName(further)
     lo = F.col("_chunk") * _CHUNK
     hi = F.least(F.col("_mult"), (F.col("_chunk") + 1) * _CHUNK) - 1
     rows = chunks.withColumn("_i", F.explode(F.sequence(lo, hi)))

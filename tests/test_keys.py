@@ -83,3 +83,10 @@ def test_numbering_spreads_one_large_group_over_tasks(spark):
     assert tasks > 1
     got = numbered.where(F.col("g") == 1).agg(F.count("n"), F.countDistinct("n"), F.min("n"), F.max("n")).first()
     assert tuple(got) == (6000, 6000, 1, 6000)
+
+
+def test_numbering_expands_very_frequent_rows(spark):
+    """One row with more copies than a task expands at once, beside single ones."""
+    rows = spark.range(150_000).selectExpr("1 AS g", "5 AS x").unionByName(spark.createDataFrame([(1, 4), (1, 6), (2, 5)], "g int, x int"))
+    got = number_within_groups(rows, "g", ["x"]).groupBy("g", "x").agg(F.min("seq"), F.max("seq"), F.count_distinct("seq"))
+    assert sorted(map(tuple, got.collect())) == [(1, 4, 1, 1, 1), (1, 5, 2, 150_001, 150_000), (1, 6, 150_002, 150_002, 1), (2, 5, 1, 1, 1)]
