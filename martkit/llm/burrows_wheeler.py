@@ -1,9 +1,10 @@
 """Burrows-Wheeler transforms of text shards, merged by refining their interleaving.
 
-A transform lists, for the sorted suffixes of a shard, the symbols that stand before them.  To merge shards, their suffixes are
-first put one shard after another.  Each round reads the symbols in the current order and deals them out by value, which
-orders all suffixes by one more step of text without looking at the text again.  Suffixes that no round has told apart share a
-common prefix, so after n steps the blocks between boundaries are exactly the repeated strings of that length.
+A transform lists, for the sorted suffixes of a shard, the symbols that stand before them.  Shards are sorted one by one and
+keep their order from then on.  To merge them, their transforms are first put one after another, and only the interleaving changes:
+each round reads the symbols in the current order and deals them out by value, which tells from which shard the next suffix
+comes, one more step of text taken into account, without the text and without sorting suffixes again.  Suffixes that no round has told
+apart share a common prefix, so after n steps the blocks between boundaries are exactly the repeated strings of that length.
 
 The alphabet is not single bytes but groups of ``step`` neighbouring ones, numbered by hash, so a round orders the
 suffixes by ``step`` more bytes.  The order of the groups is arbitrary; which strings repeat doesn't depend on it.
@@ -58,22 +59,43 @@ def _by_value(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-def refine(strings: Collection, order: np.ndarray, ends: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order suffixes by their first ``steps`` steps, and number the blocks of those that agree so far."""
+def _deal(symbols: np.ndarray, block: np.ndarray, heads: int) -> tuple[np.ndarray, np.ndarray]:
+    """One round: which places move on, in their new order behind ``heads`` end marks, and the new block of every place."""
+    used = np.flatnonzero(symbols)
+    used = used[_by_value(symbols[used])]
+    symbol, old = symbols[used], block[used]
+    new = np.ones(len(used), np.int32)
+    new[1:] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
+    return used, np.concatenate([np.arange(heads, dtype=np.int32), np.cumsum(new, dtype=np.int32) + np.int32(heads - 1)])
+
+
+def sort_shard(strings: Collection, positions: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All suffixes of a shard in order; end marks come first and differ, so no two suffixes are equal."""
+    order, ends = positions.astype(np.int32), ends.astype(np.int32)
     block = np.zeros(len(order), np.int32)
-    order = order.astype(np.int32)
-    ends = ends.astype(np.int32)
-    head = np.arange(len(ends), dtype=np.int32)
-    for _ in range(steps):
-        transform = strings.before[order]
-        used = np.flatnonzero(transform)
-        used = used[_by_value(transform[used])]
-        symbol, old = transform[used], block[used]
-        new = np.ones(len(used), np.int32)
-        new[1:] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
+    while len(order) and block[-1] < len(order) - 1:
+        used, block = _deal(strings.before[order], block, len(ends))
         order = np.concatenate([ends, order[used] - np.int32(strings.step)])
-        block = np.concatenate([head, np.cumsum(new, dtype=np.int32) + np.int32(len(ends) - 1)])
-    return order, block
+    return order
+
+
+def merge(transforms: list[np.ndarray], heads: list[int], steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave shards by their transforms alone, each with its number of end marks.
+
+    Returns the merged place of every suffix, shard by shard in the shard's own order, and the block of every place.  Suffixes in one
+    block agree in their first ``steps`` symbols.
+    """
+    symbols = np.concatenate(transforms)
+    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    first = np.repeat(np.arange(len(transforms), dtype=np.uint16), heads)
+    place, block = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
+    for _ in range(steps):
+        current = np.empty_like(symbols)
+        current[place] = symbols
+        used, block = _deal(current, block, len(first))
+        shard = np.concatenate([first, shard[used]])
+        place = np.argsort(shard, kind="stable")
+    return place, block
 
 
 def repeated_intervals(texts: Texts, length: int, shard_bytes: int = SHARD_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -82,15 +104,17 @@ def repeated_intervals(texts: Texts, length: int, shard_bytes: int = SHARD_BYTES
     Two suffixes of at least ``length`` bytes are in one block exactly when their first ``length`` bytes are equal.
     """
     strings = collect(texts, length)
-    steps = length // strings.step
     bounds = np.append(strings.starts, len(strings.before))
+    # Shards are numbered with 16 bits.
+    shard_bytes = max(shard_bytes, len(strings.before) >> 15)
     cuts = np.unique(np.searchsorted(bounds, np.arange(0, len(strings.before), shard_bytes)))
     cuts = np.append(cuts[cuts < len(strings.starts)], len(strings.starts))
-    shards = []
+    orders, heads = [], []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         own = strings.ends[a * strings.step : b * strings.step]
-        shards.append(refine(strings, np.arange(bounds[a], bounds[b]), own, steps)[0])
-    order, block = refine(strings, np.concatenate(shards), strings.ends, steps)
-    of = np.empty(len(order), np.int32)
-    of[order] = block
+        orders.append(sort_shard(strings, np.arange(bounds[a], bounds[b]), own))
+        heads.append(len(own))
+    place, block = merge([strings.before[order] for order in orders], heads, length // strings.step)
+    of = np.empty(len(place), np.int32)
+    of[np.concatenate(orders)] = block[place]
     return of, strings.starts

@@ -5,6 +5,11 @@ smallest hash, so equal windows have equal anchors at equal places.  Neighbourin
 is a segment.  Only anchors that occur in two places matter: their segments are
 brought together by anchor, and a solver decides there which windows are equal.
 
+A notice on very many pages has segments at its edges that share an anchor but differ in what stands beside the notice.  Segments
+of an anchor in more than ``common`` texts are therefore cut into cells: neighbouring windows that lie alike around the anchor.  All windows
+of a cell share a longer block, and that block takes the anchor's part, so different surroundings go to
+different tasks while equal windows still meet.  Equal segments are put together before they leave their task.
+
 Exact copies of a text are represented by the one with the smallest document id.
 """
 
@@ -15,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +28,8 @@ from martkit.llm import text as tx
 
 #: Segments are solved in batches of whole anchors with about this much content.
 BATCH_BYTES = 1 << 18
+#: Texts that may share an anchor before its segments are cut into cells.
+COMMON = 4096
 
 
 class Units(NamedTuple):
@@ -44,27 +52,33 @@ def word_units(texts: tx.Texts) -> Units:
 
 
 class Windows(NamedTuple):
-    """How windows are formed: their units, their length, and that of the n-grams that anchor them."""
+    """How windows are formed: their units, their length, and that of the n-grams that anchor them.
+
+    An anchor in more than ``common`` texts has its segments cut into cells of up to ``cell`` windows.
+    """
 
     units: Callable[[tx.Texts], Units]
     length: int
     gram: int
+    cell: int
+    common: int = COMMON
 
 
 class Runs(NamedTuple):
-    """Runs of neighbouring windows with one anchor: document, first window, number of windows, anchor."""
+    """Runs of neighbouring windows with one anchor: document, first window, number of windows, anchor and its place."""
 
     document: np.ndarray
     start: np.ndarray
     count: np.ndarray
     anchor: np.ndarray
+    place: np.ndarray
 
 
 def find_runs(units: Units, windows: Windows) -> Runs:
     length, gram = windows.length, windows.gram
     total = len(units.starts)
     if total < length:
-        return Runs(*(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64))
+        return Runs(*(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     at = np.arange(total - gram + 1)
     grams = tx.range_hashes(units.sums, at, at + gram)
     # Hash above, place below: the smallest is the leftmost of the smallest hashes.
@@ -80,11 +94,25 @@ def find_runs(units: Units, windows: Windows) -> Runs:
     window = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own) + np.repeat(units.first[:-1], own)
     place = (low[window] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     begins = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.zeros(0, np.int64)
-    return Runs(document[begins], window[begins], np.diff(np.append(begins, len(place))), grams[place[begins]])
+    return Runs(document[begins], window[begins], np.diff(np.append(begins, len(place))), grams[place[begins]], place[begins])
+
+
+def cut_cells(units: Units, windows: Windows, runs: Runs) -> Runs:
+    """Cut runs where the distance from window to anchor enters another cell; what all possible windows of a cell share is its anchor."""
+    far, near = runs.place - runs.start, runs.place - runs.start - runs.count + 1
+    cells = far // windows.cell - near // windows.cell + 1
+    of = np.repeat(np.arange(len(cells)), cells)
+    cell = far[of] // windows.cell - (np.arange(len(of)) - np.repeat(np.cumsum(cells) - cells, cells))
+    low = cell * windows.cell
+    high = np.minimum(low + windows.cell, windows.length - windows.gram + 1) - 1
+    place = runs.place[of]
+    shared = tx.range_hashes(units.sums, place - low, place - high + windows.length)
+    first, last = np.minimum(far[of], high), np.maximum(near[of], low)
+    return Runs(runs.document[of], place - first, first - last + 1, tx.mix(shared + cell.astype(np.uint64)), place)
 
 
 def _repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
-    """(digest, anchors): the anchors of each text that also occur in another text, or twice in this one."""
+    """(digest, anchors, common): the anchors of each text that also occur in another text, or twice in this one, and the common ones."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -103,47 +131,87 @@ def _repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
 
     anchors = docs.select("digest", "text").mapInArrow(emit, "anchor long, digest long")
     same = Window.partitionBy("anchor")
-    spread = anchors.withColumns({"low": F.min("digest").over(same), "high": F.max("digest").over(same)})
-    return spread.where("low != high").groupBy("digest").agg(F.collect_set("anchor").alias("anchors"))
+    spread = anchors.withColumns({"low": F.min("digest").over(same), "high": F.max("digest").over(same), "texts": F.count("*").over(same)})
+    common = F.collect_set(F.when(F.col("texts") > windows.common, F.col("anchor")))
+    return spread.where("low != high").groupBy("digest").agg(F.collect_set("anchor").alias("anchors"), common.alias("common"))
 
 
 SEGMENT = "anchor long, doc_id {}, digest long, start long, count long, twice boolean, content binary"
 
 
+def _has(part: pa.RecordBatch, column: str, runs: Runs) -> np.ndarray:
+    """Whether each run's anchor is in its document's list."""
+    wanted = part.column(column)
+    of = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
+    return np.isin(tx.mix(runs.anchor) + runs.document.astype(np.uint64), tx.mix(wanted.flatten().to_numpy().view(np.uint64)) + of.astype(np.uint64))
+
+
+def _segments(units: Units, windows: Windows, part: pa.RecordBatch) -> Runs:
+    runs = find_runs(units, windows)
+    runs = Runs(*(x[_has(part, "anchors", runs)] for x in runs))
+    common = _has(part, "common", runs)
+    if not common.any():
+        return runs
+    cells = cut_cells(units, windows, Runs(*(x[common] for x in runs)))
+    return Runs(*(np.concatenate([x[~common], y]) for x, y in zip(runs, cells, strict=True)))
+
+
 def _cut(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Segments of repeated anchors.  Of equal segments in one text, the first stands for all; the rest have no content."""
+    """Segments of repeated anchors.  Of equal segments that a task meets, the first stands for all; the rest have no content.
+
+    ``twice`` tells that a segment stands for several.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Earliest place so far of segments that some slice held more than once.
+        earliest: dict[int, tuple] = {}
         for batch in batches:
             for part, texts in tx.slices(batch, "text"):
                 units = windows.units(texts)
-                runs = find_runs(units, windows)
-                wanted = part.column("anchors")
-                known = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
-                known = tx.mix(wanted.flatten().to_numpy().view(np.uint64)) + known.astype(np.uint64)
-                use = np.isin(tx.mix(runs.anchor) + runs.document.astype(np.uint64), known)
-                document, start, count, anchor = (x[use] for x in runs)
+                document, start, count, anchor, _ = _segments(units, windows, part)
                 last = start + count + windows.length - 1
-                content = tx.range_hashes(units.sums, start, last) + document.astype(np.uint64)
-                _, first, same, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
-                lead = first[same] == np.arange(len(same))
+                content = tx.mix(tx.range_hashes(units.sums, start, last) + anchor)
+                rank = pc.rank(part.column("doc_id"), sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+                digest = part.column("digest").to_numpy()
+                order = np.lexsort((start - units.first[document], digest[document], rank[document], content))
+                document, start, count, anchor, last, content = (x[order] for x in (document, start, count, anchor, last, content))
+                own, at = digest[document], start - units.first[document]
+                lead = np.append(True, content[1:] != content[:-1])[: len(content)]
+                head = np.flatnonzero(lead)
+                group = np.cumsum(lead) - 1
+                # Rows that repeat a whole document are the same place.
+                other = (own != own[head[group]]) | (at != at[head[group]]) if len(head) else lead
+                twice = np.bincount(group, other, len(head))[group] > 0 if len(head) else lead
+                stands = lead.copy()
+                ids = part.column("doc_id")
+                known = np.fromiter(earliest, np.uint64, len(earliest))
+                for i in np.flatnonzero(lead & (twice | np.isin(content, known))).tolist():
+                    name = ids[int(document[i])].as_py()
+                    place = (name is not None, name if name is not None else 0, int(own[i]), int(at[i]))
+                    before = earliest.get(int(content[i]))
+                    if before is None or place < before:
+                        earliest[int(content[i])] = place
+                    elif place > before:
+                        stands[i] = False
                 raw = texts.data.tobytes()
-                spans = zip(units.starts[start].tolist(), units.ends[last - 1].tolist() if len(last) else [], lead.tolist(), strict=True)
+                use = np.flatnonzero(lead | other)
+                document, start, count, anchor, last, at, twice, stands = (x[use] for x in (document, start, count, anchor, last, at, twice, stands))
+                spans = zip(units.starts[start].tolist(), units.ends[last - 1].tolist() if len(last) else [], stands.tolist(), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(anchor.view(np.int64)),
-                        part.column("doc_id").take(pa.array(document)),
+                        ids.take(pa.array(document)),
                         part.column("digest").take(pa.array(document)),
-                        pa.array(start - units.first[document]),
+                        pa.array(at),
                         pa.array(count),
-                        pa.array(times[same] > 1),
-                        pa.array([raw[a:b] if own else None for a, b, own in spans], pa.binary()),
+                        pa.array(twice),
+                        pa.array([raw[a:b] if whole else None for a, b, whole in spans], pa.binary()),
                     ],
                     names=["anchor", "doc_id", "digest", "start", "count", "twice", "content"],
                 )
 
-    return docs.where("anchors is not null").select("doc_id", "digest", "text", "anchors").mapInArrow(run, SEGMENT.format(kind))
+    return docs.where("anchors is not null").select("doc_id", "digest", "text", "anchors", "common").mapInArrow(run, SEGMENT.format(kind))
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from martkit.llm import text as tx
-from martkit.llm.passages import Windows, mark_repeats, word_units
+from martkit.llm.passages import COMMON, Windows, mark_repeats, word_units
 from martkit.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW = 35
 ANCHOR_WORDS = 12
+CELL_WORDS = 2
 
 
 def _classify(window: int):
@@ -52,9 +53,12 @@ def cover(part: pa.RecordBatch, first: np.ndarray, length: int) -> np.ndarray:
     return gone | np.repeat(whole, np.diff(first))
 
 
-def remove_repeated_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept_text): each document without its repeated passages, words joined by one space."""
-    windows = Windows(word_units, window, min(ANCHOR_WORDS, window))
+def remove_repeated_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, window: int = WINDOW, common: int = COMMON) -> DataFrame:
+    """(doc_id, n_words, n_removed, kept_text): each document without its repeated passages, words joined by one space.
+
+    ``common`` only decides how work is spread, see ``Windows``.
+    """
+    windows = Windows(word_units, window, min(ANCHOR_WORDS, window), CELL_WORDS, common)
     marked = mark_repeats(docs, windows, _classify(window), later_only=False, doc_id=doc_id, text=text)
     new = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
 

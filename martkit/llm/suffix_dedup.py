@@ -18,11 +18,12 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 
 from martkit.llm import text as tx
 from martkit.llm.burrows_wheeler import repeated_intervals
-from martkit.llm.passages import Windows, byte_units, mark_repeats
+from martkit.llm.passages import COMMON, Windows, byte_units, mark_repeats
 from martkit.llm.substring_dedup import cover
 
 LENGTH = 100
 ANCHOR_BYTES = 48
+CELL_BYTES = 4
 
 
 def _classify(length: int):
@@ -35,9 +36,12 @@ def _classify(length: int):
     return classify
 
 
-def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, length: int = LENGTH) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept): what is left of each text, as bytes, since a cut can fall inside a character."""
-    windows = Windows(byte_units, length, min(ANCHOR_BYTES, length))
+def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, length: int = LENGTH, common: int = COMMON) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept): what is left of each text, as bytes, since a cut can fall inside a character.
+
+    ``common`` only decides how work is spread, see ``Windows``.
+    """
+    windows = Windows(byte_units, length, min(ANCHOR_BYTES, length), CELL_BYTES, common)
     marked = mark_repeats(docs, windows, _classify(length), later_only=True, doc_id=doc_id, text=text)
     new = [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())]
 

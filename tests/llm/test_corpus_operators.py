@@ -14,8 +14,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from martkit.llm import archives, decontaminate, mixing, near_duplicates, personal_data, quality_rules, sharding, weak_labels
+from martkit.llm import archives, decontaminate, mixing, near_duplicates, passages, personal_data, quality_rules, sharding, weak_labels
 from martkit.llm.burrows_wheeler import repeated_intervals
 from martkit.llm.substring_dedup import remove_repeated_words
 from martkit.llm.suffix_automaton import SuffixAutomaton
@@ -59,8 +60,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_repeated_words_are_removed_everywhere(docs, rows, distinct):
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_words(docs).collect()}
+@pytest.mark.parametrize("common", [0, 4096])
+def test_repeated_words_are_removed_everywhere(docs, rows, distinct, common):
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_words(docs, common=common).collect()}
     texts = list({(r[0], r[1]) for r in rows})
     count = Counter(tuple(w[i : i + 35]) for _, t in texts if (w := words_of(t)) for i in range(len(w) - 34))
     for i, text in distinct.items():
@@ -69,8 +71,9 @@ def test_repeated_words_are_removed_everywhere(docs, rows, distinct):
         assert got[i] == (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)), i
 
 
-def test_repeated_bytes_stay_where_they_occur_first(docs, rows):
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_bytes(docs).collect()}
+@pytest.mark.parametrize("common", [0, 4096])
+def test_repeated_bytes_stay_where_they_occur_first(docs, rows, common):
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_bytes(docs, common=common).collect()}
     seen = set()
     for i, text in sorted({(r[0], r[1]) for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):
         data, gone = (text or "").encode(), bytearray(len((text or "").encode()))
@@ -94,6 +97,43 @@ def test_merged_transforms_find_equal_strings():
         assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def test_merging_depends_on_every_shards_transform():
+    import pyarrow as pa
+
+    from martkit.llm import burrows_wheeler as bw
+
+    length = 38
+    text = prose(4, 60).encode()
+    strings = bw.collect(text_of(pa.array([text[:50], text[50:110], text[120:180], text[:50]], pa.binary())), length)
+    cut, ends = int(strings.starts[2]), 2 * strings.step
+    orders = [bw.sort_shard(strings, np.arange(0, cut), strings.ends[:ends]), bw.sort_shard(strings, np.arange(cut, len(strings.before)), strings.ends[ends:])]
+
+    def blocks(transforms: list[np.ndarray]) -> np.ndarray:
+        place, block = bw.merge(transforms, [ends, ends], length // strings.step)
+        of = np.empty(len(place), np.int32)
+        of[np.concatenate(orders)] = block[place]
+        return of
+
+    right = [strings.before[o] for o in orders]
+    assert blocks(right)[strings.starts[0]] == blocks(right)[strings.starts[3]] != blocks(right)[strings.starts[1]]
+    assert (blocks([right[0], right[1][::-1]]) != blocks(right)).any()
+
+
+def test_surroundings_of_a_common_notice_are_spread(spark):
+    """One notice in otherwise different texts: no anchor may gather more than a few different segments."""
+    notice = prose(1, 60)
+    texts = [f"{prose(100 + i, 50)} {notice} {prose(5000 + i, 50)}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id", "xxhash64(text) AS digest", "text")
+
+    def largest(common: int) -> int:
+        windows = passages.Windows(passages.word_units, 35, 12, 2, common)
+        segments = passages._cut(docs.join(passages._repeated_anchors(docs, windows), "digest"), windows)
+        return segments.groupBy("anchor").agg(F.count_distinct("content").alias("n")).agg(F.max("n")).first()[0]
+
+    assert largest(4096) > 300
+    assert largest(100) <= len(WORDS) ** 2 / 10
+
+
 def test_automaton_gives_longest_matches():
     draw = random.Random(6)
     for _ in range(60):
