@@ -194,11 +194,13 @@ def test_near_copies_meet_under_one_long_notice(spark):
 
 
 def test_benchmark_passages(spark, docs, rows):
-    items = [(1, " ".join(words_of(prose(2, 9000))[4000:4030]).upper()), (2, "One, two!"), (3, None), (4, ""), (None, prose(104, 56))]
+    # Only A-Z have their case ignored.
+    passage = re.sub("[a-z]+", lambda m: m[0].upper(), " ".join(words_of(prose(2, 9000))[4000:4030]))
+    items = [(1, passage), (2, "One, two!"), (3, None), (4, ""), (None, prose(104, 56))]
     found = decontaminate.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     by_id = {r.doc_id: r for r in found}
     assert len(found) == len(rows) and by_id[0].n_words == 0
-    assert (by_id[5]["items"], by_id[5].n_hit) == ([], 0) or by_id[5]["items"] == ["1"]
+    assert by_id[5]["items"] == ["1"] and by_id[5].n_hit == 30
     assert by_id[3]["items"] == ["2"] and [tuple(s) for s in by_id[3].spans] == [(0, 7)]
     empty = decontaminate.find_benchmark_text(docs, spark.createDataFrame([], "item_id long, text string"))
     assert empty.where("n_hit > 0").isEmpty()
@@ -206,6 +208,23 @@ def test_benchmark_passages(spark, docs, rows):
     assert clean.columns == docs.columns and clean.where("n_words = 'n'").count() > 0
 
 
+def test_benchmark_words_match_every_window_compared():
+    draw = random.Random(8)
+    for _ in range(300):
+        items = [(str(i), " ".join(draw.choice("abc") for _ in range(draw.randint(0, 9)))) for i in range(4)]
+        words = [draw.choice("abc") for _ in range(draw.randint(0, 25))]
+        gone, names = set(), set()
+        for name, text in items:
+            item = text.split()
+            n = min(4, len(item))
+            windows = {tuple(item[i : i + n]) for i in range(len(item) - n + 1)} if n else set()
+            places = [j for j in range(len(words) - n + 1) if tuple(words[j : j + n]) in windows]
+            gone |= {k for j in places for k in range(j, j + n)}
+            names |= {name} if places else set()
+        ranges, found = decontaminate.Matcher([(i, t.encode()) for i, t in items], 4).find([w.encode() for w in words])
+        assert ({k for a, b in ranges for k in range(a, b)}, found) == (gone, names)
+
+
 def test_personal_data(docs, rows):
     text = "write to jo.b@mail.example.org, +1 (437) 555-0689 or 10.0.0.255; card 4111 1111 1111 1111. token = \"ab12cd34ef\" 1.2.3.999 x@y"
     spans = personal_data.find_spans(text)
