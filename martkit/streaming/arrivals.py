@@ -17,12 +17,23 @@ from martkit.plans import dimensions as dims
 from martkit.plans.lake import batch_rows, clean_arrivals
 from martkit.schema import DIM_PORTS, LAKE, LAKE_PARTITIONS, RAW_ARRIVALS
 
+#: Size of the raw files that one micro-batch takes.
+BATCH_BYTES = 2 << 30
 
-def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw arrival files (Parquet) as a stream; new files in ``source`` are picked up in order."""
+
+def read_raw_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
+    """Raw arrival files (Parquet) as a stream; new files in ``source`` are picked up in order.
+
+    Every micro-batch has a fixed cost, for its state and its commits. So a batch takes as many files as
+    ``bytes_per_batch`` allows, at least one, unless ``files_per_batch`` sets their number.
+    """
     reader = spark.readStream.schema(RAW_ARRIVALS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(source)
 
 

@@ -58,3 +58,21 @@ def test_new_ports_stream_equals_batch_dimension(spark, small, scratch):
     streams.stream_new_ports(lake_stream, inputs.port_codes, fl.city_latest, dim, ck).awaitTermination()
     got = streams.read_port_dimension(spark, dim)
     assert got.exceptAll(fl.dim_ports).isEmpty() and fl.dim_ports.exceptAll(got).isEmpty()
+
+
+def _batches(query):
+    query.awaitTermination()
+    return sum(1 for p in query.recentProgress if p.numInputRows)
+
+
+def test_small_files_share_a_batch(spark, small, scratch):
+    raw = Inputs(spark, small).arrival_records
+    src = f"{scratch}/raw"
+    _write_months(raw, src, range(1, 7), "i94mon")
+    stream = streams.read_raw_stream(spark, src)
+    assert _batches(streams.stream_daily_port_counts(stream, f"{scratch}/counts", f"{scratch}/counts-ck")) == 1
+    # A limit below the size of any file still takes one at a time.
+    stream = streams.read_raw_stream(spark, src, bytes_per_batch=1)
+    assert _batches(streams.stream_daily_port_counts(stream, f"{scratch}/single", f"{scratch}/single-ck")) == 6
+    got, want = (streams.read_port_counts(spark, f"{scratch}/{n}") for n in ("single", "counts"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
