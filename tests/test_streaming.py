@@ -71,6 +71,7 @@ def test_small_files_share_a_batch(spark, small, scratch):
     _write_months(raw, src, range(1, 7), "i94mon")
     stream = streams.read_raw_stream(spark, src)
     assert _batches(streams.stream_daily_port_counts(stream, f"{scratch}/counts", f"{scratch}/counts-ck")) == 1
+    assert _batches(streams.stream_to_lake(stream, f"{scratch}/lake", f"{scratch}/lake-ck")) == 1
     # A limit below the size of any file still takes one at a time.
     stream = streams.read_raw_stream(spark, src, bytes_per_batch=1)
     assert _batches(streams.stream_daily_port_counts(stream, f"{scratch}/single", f"{scratch}/single-ck")) == 6
