@@ -23,7 +23,10 @@ from martkit.schema import RAW_ARRIVALS
 IBM_ZERO_AS_DECODED = 16.0 ** -65
 
 # Rows decoded per chunk; bounds each task's memory whatever the file size.
-CHUNK_ROWS = 200_000
+CHUNK_ROWS = 20_000
+
+# Bytes of a file that one row hands to its decoder. Some thousand rows make an Arrow batch, so these are small.
+SLICE_BYTES = 8 << 10
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -31,11 +34,11 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).select("path")
 
 
-def _decoder(columns: list[tuple[str, bool]], file_format, chunk_rows: int, encoding):
+def _decoder(columns: list[tuple[str, bool]], file_format, chunk_rows: int, encoding, sliced: bool = False):
     """The per-task decoding function; self-contained so executors need only pandas and numpy."""
 
     def decode(batches):
-        import io
+        import tempfile
 
         import numpy as np
         import pandas as pd
@@ -57,15 +60,27 @@ def _decoder(columns: list[tuple[str, bool]], file_format, chunk_rows: int, enco
                 out[name] = col.reset_index(drop=True)
             return pd.DataFrame(out)
 
+        def rows(source):
+            with pd.read_sas(source, format=file_format, chunksize=chunk_rows, encoding=encoding) as reader:
+                for chunk in reader:
+                    yield conform(chunk)
+
+        if not sliced:
+            for batch in batches:
+                for path in batch["path"]:
+                    yield from rows(path[len("file:"):] if path.startswith("file:") else path)
+            return
+        # The slices of a file come in order, the last one marked; they are put together on the task's own disk.
+        whole = tempfile.TemporaryFile()
         for batch in batches:
-            for path in batch["path"]:
-                if isinstance(path, (bytes, bytearray)):
-                    local = io.BytesIO(path)
-                else:
-                    local = path[len("file:"):] if path.startswith("file:") else path
-                with pd.read_sas(local, format=file_format, chunksize=chunk_rows, encoding=encoding) as reader:
-                    for chunk in reader:
-                        yield conform(chunk)
+            for part, last in zip(batch["part"], batch["last"]):
+                whole.write(part)
+                if last:
+                    whole.seek(0)
+                    yield from rows(whole)
+                    whole.close()
+                    whole = tempfile.TemporaryFile()
+        whole.close()
 
     return decode
 
@@ -103,8 +118,18 @@ def read_sas_contents(
     """Decode whole SAS files held in a binary column, one task per file.
 
     The files come from a table that Spark reads, so they can lie in any store. Blank text is NULL.
+    A file reaches its decoder in slices, so the decoder's memory doesn't grow with the file.
     """
     columns = [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields]
-    opened = files.select(F.col(content).alias("path")).repartition(max(1, files.count()))
-    decoded = opened.mapInPandas(_decoder(columns, file_format, CHUNK_ROWS, encoding), schema)
+    opened = files.select(F.col(content).alias("file")).repartition(max(1, files.count()))
+
+    def cut(file):
+        count = F.greatest(F.ceil(F.length(file) / SLICE_BYTES), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(1), count), lambda i: F.struct(
+            F.substring(file, (i - 1) * SLICE_BYTES + 1, F.lit(SLICE_BYTES)).alias("part"), (i == count).alias("last")
+        ))
+
+    # Reading a binary column copies it. As an element of an array it is read once, not once for each slice.
+    slices = F.flatten(F.transform(F.array("file"), cut))
+    decoded = opened.select(F.inline(slices)).mapInPandas(_decoder(columns, file_format, CHUNK_ROWS, encoding, sliced=True), schema)
     return decoded.select(*(F.nullif(F.col(n), F.lit("")).alias(n) if text else F.col(n) for n, text in columns))

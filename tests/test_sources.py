@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from martkit.plans.lake import clean_arrivals, read_lake, write_lake
-from martkit.schema import STAGING_DEMOGRAPHICS
+from martkit.schema import STAGING_DEMOGRAPHICS, struct
+from martkit.sources import sas
 from martkit.sources.files import stage_delimited
 from martkit.sources.tables import Inputs
 
@@ -112,3 +114,23 @@ def test_lake_write_splits_one_heavily_repeated_record(spark, scratch):
     files = [f for f in os.listdir(day) if f.endswith(".parquet")]
     assert len(files) > 1
     assert spark.read.parquet(f"{scratch}/lake").count() == 20000
+
+
+def test_decoders_get_slices_of_binary_files(spark, small, monkeypatch):
+    files = spark.read.parquet(f"{small}/arrival_files.parquet").where("file_name like '%jan%'")
+    whole = sas.read_sas_contents(files)
+    with monkeypatch.context() as m:
+        m.setattr(sas, "SLICE_BYTES", 1000)
+        twice = sas.read_sas_contents(files.unionAll(files))
+    assert not whole.isEmpty() and twice.exceptAll(whole.unionAll(whole)).isEmpty() and whole.unionAll(whole).exceptAll(twice).isEmpty()
+
+    def sizes(*_, **__):
+        def decode(batches):
+            for batch in batches:
+                yield pd.DataFrame({"cicid": [float(batch.iloc[:, 0].map(len).max())]})
+
+        return decode
+
+    monkeypatch.setattr(sas, "_decoder", sizes)
+    got = [r[0] for r in sas.read_sas_contents(files, schema=struct("cicid double")).collect()]
+    assert max(got) == sas.SLICE_BYTES
