@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martkit.operators import quality
 from martkit.plans.full_load import FullLoad
 from martkit.sources.tables import Inputs
+from tests.plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,10 @@ def test_run_check(spark):
         quality.run_check(spark, "SELECT 0 AS n", lambda n: n > 0)
     with pytest.raises(ValueError):
         quality.run_check(spark, "SELECT 1 AS n WHERE false", lambda n: True)
+
+
+def test_columns_are_described_without_copies_of_whole_rows(spark):
+    table = spark.createDataFrame([(1, "a"), (2, None), (2, "a")], "n int, t string")
+    described = quality.describe_columns(table)
+    assert "Expand" not in plan_text(described)
+    assert {tuple(r) for r in described.collect()} == {("n", "int", 3, 0, 2), ("t", "string", 3, 1, 1)}
