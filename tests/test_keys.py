@@ -90,3 +90,25 @@ def test_numbering_expands_very_frequent_rows(spark):
     rows = spark.range(150_000).selectExpr("1 AS g", "5 AS x").unionByName(spark.createDataFrame([(1, 4), (1, 6), (2, 5)], "g int, x int"))
     got = number_within_groups(rows, "g", ["x"]).groupBy("g", "x").agg(F.min("seq"), F.max("seq"), F.count_distinct("seq"))
     assert sorted(map(tuple, got.collect())) == [(1, 4, 1, 1, 1), (1, 5, 2, 150_001, 150_000), (1, 6, 150_002, 150_002, 1), (2, 5, 1, 1, 1)]
+
+
+def test_groups_that_fit_into_a_task_are_shuffled_once(spark):
+    # Made-up rows in three groups; a second exchange or a checkpointed copy would move every row again.
+    rows = spark.range(3000).selectExpr("cast(id % 3 AS int) AS g", "id AS x")
+    numbered = number_within_groups(rows, "g", ["x"], "n")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Scan ExistingRDD" not in plan
+    assert numbered.where("x DIV 3 + 1 != n").isEmpty() and numbered.count() == 3000
+
+
+def test_large_and_small_groups_together(spark):
+    # Made-up rows: a group with very many copies of one row is spread over tasks, the others are not.
+    rows = [(1, i % 5, "a") for i in range(3000)] + [(g, i, None) for g in (2, 3, 4) for i in range(40)]
+    copies = spark.range(70_000).selectExpr("cast(1 AS int) AS g", "cast(7 AS int) AS a", "'b' AS b")
+    start = spark.createDataFrame([(1, 10), (3, 5)], "g int, base bigint")
+    df = spark.createDataFrame(rows, "g int, a int, b string").unionByName(copies)
+    numbered, totals = number_within_groups(df, "g", ["a", "b"], "n", start=start, num_partitions=4, with_totals=True)
+    base = {1: 10, 3: 5}
+    expected = [(*r[:-1], r[-1] + base.get(r[0], 0)) for r in _brute_numbers(rows + [(1, 7, "b")] * 70_000)]
+    assert sorted(map(tuple, numbered.collect()), key=lambda t: (t[0], t[-1])) == expected
+    assert sorted(map(tuple, totals.collect())) == [(1, 73_000), (2, 40), (3, 40), (4, 40)]
