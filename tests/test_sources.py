@@ -134,3 +134,12 @@ def test_decoders_get_slices_of_binary_files(spark, small, monkeypatch):
     monkeypatch.setattr(sas, "_decoder", sizes)
     got = [r[0] for r in sas.read_sas_contents(files, schema=struct("cicid double")).collect()]
     assert max(got) == sas.SLICE_BYTES
+
+
+def test_lake_write_takes_more_tasks_for_more_rows(spark, small, scratch, monkeypatch):
+    from martkit import session
+    from martkit.plans.lake import clean_to_lake
+
+    raw = Inputs(spark, small).arrival_records.where("i94mon = 1 and dayofmonth(date_add(date'1960-01-01', int(arrdate))) = 1")
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    assert len(clean_to_lake(raw, f"{scratch}/lake").inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
