@@ -46,6 +46,25 @@ def test_held_out_labels_and_altered_insults(spark, small):
     assert min(found[i] for i in (0, 1, 2, 6)) > 0.5 > max(found[i] for i in (3, 4, 5)) and found[4] == found[5]
 
 
+def test_insults_of_a_rarer_language_with_many_endings(spark):
+    """Made-up words: toxic texts of the larger language share whole insults, those of the smaller one only what they begin with."""
+    draw = random.Random(5)
+    ends = [a + b for a in "bdfglm" for b in "aeiou"]
+
+    def text(language: int, toxic: bool) -> str:
+        plain = [draw.choice(("than", "wour")[language]) + "".join(draw.choices(ends, k=3)) for _ in range(40)]
+        insults = [f"insult{c}{c}" for c in "abcdefghijklmnopqrstuvwx"] if language == 0 else ["zkrap" + "".join(draw.choices(ends, k=2)) for _ in range(9)]
+        for word in draw.sample(insults, 8) if toxic else []:
+            plain.insert(draw.randrange(40), word)
+        return " ".join(w + "." * (i % 8 == 7) for i, w in enumerate(plain))
+
+    rows = [(i, text(int(i % 8 == 0), i // 8 % 3 == 0), int(i // 8 % 3 == 0)) for i in range(960)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.where("doc_id < 720").select("doc_id", "toxic"))
+    rated = toxicity.score(docs.where("doc_id >= 720 and doc_id % 8 = 0"), model).collect()
+    assert len(rated) == 30 and all((r.toxicity >= 0.5) == (r.toxic == 1) for r in rated)
+
+
 def test_labels_of_one_kind_or_none(spark):
     docs = spark.createDataFrame([(1, "fine words"), (2, None), (3, "more words")], "doc_id long, text string")
     for rows in ([], [(1, 0), (2, None), (3, 0), (3, 0)]):
