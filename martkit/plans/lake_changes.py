@@ -151,6 +151,24 @@ def _follow(warehouse: Warehouse, lake_path: str) -> DataFrame:
     return result
 
 
+def _compare(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Rows per partition in two versions of some months, and whether they ``changed``.
+
+    Partitions with different counts or hashes differ; only the rows of the others have to be brought together and compared.
+    """
+    both = new.withColumn("old", F.lit(False)).unionByName(old.withColumn("old", F.lit(True)))
+    mixed = F.xxhash64(*LAKE.fieldNames())
+    partitions = both.groupBy(*LAKE_PARTITIONS).agg(
+        F.count_if("old").alias("rows_before"), F.count_if(~F.col("old")).alias("rows_after"), F.bit_xor(mixed).alias("difference")
+    ).withColumn("differs", (F.col("rows_before") != F.col("rows_after")) | (F.col("difference") != 0)).checkpoint(eager=True)
+    alike = [r[0] for r in partitions.where("not differs").select(_partition_number()).collect()]
+    if not alike:
+        return partitions.withColumn("changed", F.lit(True))
+    rows = both.where(_partition_number().isin(alike)).groupBy(*LAKE.fieldNames()).agg(F.sum(F.when(F.col("old"), 1).otherwise(-1)).alias("more"))
+    changed = rows.where("more != 0").select(_partition_number().alias("number")).distinct()
+    return partitions.join(changed, _partition_number() == F.col("number"), "left").withColumn("changed", F.col("differs") | F.col("number").isNotNull())
+
+
 def replace_months(
     warehouse: Warehouse, lake_path: str, revised: DataFrame, year: int, months: Sequence[int], max_rows: int = MAX_ROWS
 ) -> DataFrame:
@@ -166,11 +184,7 @@ def replace_months(
     left_over = _follow(warehouse, lake_path)
     chosen = (F.col("year") == year) & F.col("month").isin(list(months))
     new = revised.where(chosen).select(*LAKE.fieldNames())
-    both = new.withColumn("old", F.lit(False)).unionByName(read_lake(spark, lake_path).where(chosen).withColumn("old", F.lit(True)))
-    alike = both.groupBy(*LAKE.fieldNames()).agg(F.count_if("old").alias("before"), F.count_if(~F.col("old")).alias("after"))
-    partitions = alike.groupBy(*LAKE_PARTITIONS).agg(
-        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"), F.max(F.col("before") != F.col("after")).alias("changed")
-    )
+    partitions = _compare(new, read_lake(spark, lake_path).where(chosen))
     changed = partitions.where("changed").withColumn("day", partition_date()).checkpoint(eager=True)
     if changed.isEmpty():
         return left_over

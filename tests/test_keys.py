@@ -112,3 +112,23 @@ def test_large_and_small_groups_together(spark):
     expected = [(*r[:-1], r[-1] + base.get(r[0], 0)) for r in _brute_numbers(rows + [(1, 7, "b")] * 70_000)]
     assert sorted(map(tuple, numbered.collect()), key=lambda t: (t[0], t[-1])) == expected
     assert sorted(map(tuple, totals.collect())) == [(1, 73_000), (2, 40), (3, 40), (4, 40)]
+
+
+def test_rows_are_computed_once_for_numbering(spark):
+    # Made-up rows in three groups; a pass that looks for ranges would compute every value a second time.
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        computed.add(1)
+        return x
+
+    rows = spark.range(300).select(F.expr("cast(id % 3 AS int) AS g"), F.udf(count, "bigint")("id").alias("x"))
+    got = number_within_groups(rows, "g", ["x"], "n").collect()
+    assert computed.value == 300 and all(r["n"] == r["x"] // 3 + 1 for r in got)
+
+
+def test_numbering_of_groups_far_apart(spark):
+    # Made-up groups, one of them null, that no list of neighbouring numbers holds.
+    rows = [(g, v) for g in (None, -5, 7, 2_000_000_000) for v in ("b", "a", None)]
+    got = number_within_groups(spark.createDataFrame(rows, "g int, v string"), "g", ["v"], "n").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((g, v, n) for g, _ in rows[::3] for n, v in enumerate((None, "a", "b"), 1)), key=str)

@@ -11,6 +11,7 @@ from martkit.plans import lake_changes
 from martkit.plans.lake import clean_arrivals, read_lake, write_lake
 from martkit.plans.lake_changes import compact_lake, data_files, finish_changes, replace_months
 from martkit.plans.warehouse import DIMENSIONS, FACTS, Warehouse
+from martkit.schema import LAKE
 from martkit.sources.tables import Inputs
 
 FIRST, LAST = dt.date(2016, 1, 1), dt.date(2016, 1, 4)
@@ -96,3 +97,15 @@ def test_revised_months_reach_lake_and_warehouse(spark, small, scratch, lake_row
     assert kept <= set(wh.table(FACTS).inputFiles()) and wh.table(FACTS).where("arrdate = 20455").isEmpty()
     assert all(dimensions[n] <= set(rows_of(wh.table(n))) for n in DIMENSIONS)
     assert replace_months(wh, lake, revised, 2016, [1]).isEmpty()
+
+
+def test_versions_with_equal_hashes_are_compared_by_their_rows(spark):
+    # Made-up rows; Spark's hash skips nulls, so a text that moves to the next column leaves it as it is.
+    def version(*texts):
+        rows = [(2016, 5, day, 30, "582", "P01", "Air", "Pleasure", a, b, 1986, 1.0, None, None, None) for day, a, b in texts]
+        return spark.createDataFrame(rows, LAKE)
+
+    old = version((1, "F", None), (2, "F", None), (3, "F", None), (None, "F", None))
+    new = version((1, None, "F"), (2, "F", None), (3, "M", None), (None, "F", None), (None, "F", None))
+    got = lake_changes._compare(new, old).select("arrival_day", "rows_before", "rows_after", "changed").collect()
+    assert set(map(tuple, got)) == {(1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, True), (None, 1, 2, True)}

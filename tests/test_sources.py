@@ -143,3 +143,19 @@ def test_lake_write_takes_more_tasks_for_more_rows(spark, small, scratch, monkey
     raw = Inputs(spark, small).arrival_records.where("i94mon = 1 and dayofmonth(date_add(date'1960-01-01', int(arrdate))) = 1")
     monkeypatch.setattr(session, "TASK_ROWS", 1)
     assert len(clean_to_lake(raw, f"{scratch}/lake").inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_are_computed_once_for_a_partitioned_write(spark, scratch):
+    from martkit.sources.files import write_partitioned
+
+    # Made-up rows in four folders, one without a name; a pass that looks for ranges would compute every value a second time.
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        computed.add(1)
+        return x
+
+    rows = spark.range(400).select(F.expr("nullif(id % 4, 0) AS part"), F.udf(count, "bigint")("id").alias("x"))
+    write_partitioned(rows, f"{scratch}/t", ["part"])
+    assert computed.value == 400
+    assert spark.read.parquet(f"{scratch}/t").where("coalesce(part, 0) = x % 4").count() == 400
